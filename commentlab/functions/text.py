@@ -13,6 +13,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A web address: a scheme of letters, '://', then everything up to ASCII white
 # space.  The class A-z deliberately also spans the six characters [ \ ] ^ _ `.
@@ -116,12 +117,12 @@ def fold_text(s: str | None, mode: str) -> str | None:
     return _fold_ascii(s) if mode == "ascii" else _fold_unicode(s)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_ascii_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda x: None if x is None else _fold_ascii(x))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_unicode_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda x: None if x is None else _fold_unicode(x))
 

@@ -114,14 +114,23 @@ def linear_text(c):
     return F.lower(tx.fold_accents(tx.normalize_word_profile(c), "unicode"))
 
 
+def linear_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``text`` replaced by the linear models' text.
+
+    The accent folding runs in Python, so it gets its own projection: array
+    lambdas applied afterwards then see a plain column.
+    """
+    return rows.withColumn("text", linear_text("text"))
+
+
 def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``(split, id, grams)``: ASCII words without stop words, then their bigrams."""
-    return corpus(spark, root).select(
-        "split", "id", tx.word_ngrams(linear_text("text"), SHORT_STOP_WORDS).alias("grams")
+    return linear_rows(corpus(spark, root)).select(
+        "split", "id", tx.word_ngrams("text", SHORT_STOP_WORDS).alias("grams")
     )
 
 
 def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``(split, id, grams)``: character 2- to 6-grams of the squeezed text."""
-    text = tx.collapse_whitespace_runs(linear_text("text"))
-    return corpus(spark, root).select("split", "id", tx.char_ngrams(text, 2, 6).alias("grams"))
+    text = tx.collapse_whitespace_runs("text")
+    return linear_rows(corpus(spark, root)).select("split", "id", tx.char_ngrams(text, 2, 6).alias("grams"))
