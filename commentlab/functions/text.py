@@ -27,6 +27,11 @@ IPV4_PATTERN = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 # punctuation, the apostrophe excepted.
 WORD_TOKEN_PATTERN = r"[^\t\n\x20-\x26\x28-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+"
 
+# Stop words removed before the word n-grams: short English function words.
+SHORT_STOP_WORDS = (
+    "to", "in", "it", "is", "on", "so", "he", "be", "me", "we", "no", "do", "go", "my", "up",
+)
+
 # Words for the linear models' word n-grams: ASCII word characters only.
 ASCII_WORD_PATTERN = r"[A-Za-z0-9_]+"
 
@@ -189,13 +194,28 @@ def remove_stop_words(tokens: str | Column, stop_words: Iterable[str]) -> Column
 
 
 def adjacent_pairs(tokens: str | Column, sep: str = " ") -> Column:
-    """Each pair of neighbouring tokens joined by ``sep``, in order."""
+    """Each pair of neighbouring tokens joined by ``sep``, in order.
+
+    Zips the list without its last token against the list without its first,
+    so the token list is read a fixed number of times, not once per pair.
+    """
     t = _col(tokens)
-    pairs = F.transform(
-        F.sequence(F.lit(2), F.size(t)),
-        lambda i: F.concat(F.element_at(t, i - 1), F.lit(sep), F.element_at(t, i)),
+    n = F.size(t)
+    pairs = F.zip_with(
+        F.slice(t, F.lit(1), n - 1), F.slice(t, F.lit(2), n - 1), lambda a, b: F.concat(a, F.lit(sep), b)
     )
-    return F.when(F.size(t) > 1, pairs).otherwise(F.array().cast("array<string>"))
+    return F.when(n > 1, pairs).otherwise(F.array().cast("array<string>"))
+
+
+def word_list(c: str | Column, stop_words: Iterable[str] = (), pattern: str = ASCII_WORD_PATTERN) -> Column:
+    """Words matching ``pattern``, in order, without stop words."""
+    return remove_stop_words(F.regexp_extract_all(_col(c), F.lit(pattern), 0), stop_words)
+
+
+def unigrams_and_bigrams(words: str | Column) -> Column:
+    """The words followed by their bigrams.  ``words`` should be a projected
+    column: it is read more than once."""
+    return F.concat(_col(words), adjacent_pairs(words))
 
 
 def word_ngrams(
@@ -203,9 +223,12 @@ def word_ngrams(
     stop_words: Iterable[str] = (),
     pattern: str = ASCII_WORD_PATTERN,
 ) -> Column:
-    """Words matching ``pattern`` minus stop words, followed by their bigrams."""
-    words = remove_stop_words(F.regexp_extract_all(_col(c), F.lit(pattern), 0), stop_words)
-    return F.concat(words, adjacent_pairs(words))
+    """Words matching ``pattern`` minus stop words, followed by their bigrams.
+
+    For long texts prefer projecting :func:`word_list` first and applying
+    :func:`unigrams_and_bigrams` to that column.
+    """
+    return unigrams_and_bigrams(word_list(c, stop_words, pattern))
 
 
 def collapse_whitespace_runs(c: str | Column) -> Column:

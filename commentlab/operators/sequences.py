@@ -23,7 +23,7 @@ MAP_LOOKUP_LIMIT = 4096
 BROADCAST_ROWS_LIMIT = 4_000_000
 
 
-def _bounded_broadcast(df: DataFrame, bound: int | None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, bound: int | None) -> DataFrame:
     """Broadcast ``df`` only when its row count is capped by a parameter."""
     if bound is not None and bound <= BROADCAST_ROWS_LIMIT:
         return F.broadcast(df)
@@ -56,7 +56,7 @@ def encode_sequences(
         looked = F.transform(F.col(tokens_col), lambda t: F.element_at(mapping, t))
         return tokens.select(*key, F.filter(looked, lambda i: i.isNotNull()).alias(out))
     exploded = tokens.select(*key, F.posexplode_outer(tokens_col).alias("_pos", "token"))
-    joined = exploded.join(_bounded_broadcast(head, num_words), "token", "left")
+    joined = exploded.join(bounded_broadcast(head, num_words), "token", "left")
     grouped = joined.groupBy(*key).agg(
         F.sort_array(
             F.collect_list(F.when(F.col("idx").isNotNull(), F.struct("_pos", "idx")))
@@ -93,10 +93,10 @@ def embedding_table(
     file is joined against the capped vocabulary, never broadcast itself.
     """
     words = vocab.filter(F.col("idx") <= num_words).select("idx", "token")
-    matched = vectors.join(_bounded_broadcast(words, num_words + 1), "token").select(
+    matched = vectors.join(bounded_broadcast(words, num_words + 1), "token").select(
         "token", F.col("vector").alias("_pre")
     )
-    table = words.join(_bounded_broadcast(matched, num_words + 1), "token", "left").select(
+    table = words.join(bounded_broadcast(matched, num_words + 1), "token", "left").select(
         F.col("idx").cast("int").alias("idx"),
         "token",
         F.col("_pre").isNotNull().alias("pretrained"),
@@ -115,7 +115,7 @@ def embed_sequences(
     key = list(key)
     exploded = padded.select(*key, F.posexplode("ids").alias("_pos", "idx"))
     joined = exploded.join(
-        _bounded_broadcast(table.select("idx", "vector"), num_rows), "idx", "left"
+        bounded_broadcast(table.select("idx", "vector"), num_rows), "idx", "left"
     )
     grouped = joined.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("_pos", "vector"))).alias("_pairs")
@@ -139,11 +139,11 @@ def pool_embeddings(
     """
     key = list(key)
     head = vocab.filter(F.col("idx") < num_words).select("token")
-    head_vectors = vectors.join(_bounded_broadcast(head, num_words), "token").select(
+    head_vectors = vectors.join(bounded_broadcast(head, num_words), "token").select(
         "token", array_to_vector(F.col("vector")).alias("_v")
     )
     exploded = tokens.select(*key, F.explode_outer(tokens_col).alias("token"))
-    joined = exploded.join(_bounded_broadcast(head_vectors, num_words), "token", "left")
+    joined = exploded.join(bounded_broadcast(head_vectors, num_words), "token", "left")
     stats = Summarizer.metrics("mean", "max")
     pooled = joined.groupBy(*key).agg(
         F.count("_v").cast("int").alias("n_vectors"),

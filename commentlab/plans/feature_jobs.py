@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from commentlab.functions import text as tx
 from commentlab.operators import tfidf
 from commentlab.plans.common import corpus
-from commentlab.plans.text_queries import SHORT_STOP_WORDS, linear_text
+from commentlab.operators.text_model import grams_of_text, recipe_text
+from commentlab.session import ensure_checkpoint_dir
 
 WORD_MIN_DF = 2
 CHAR_MAX_FEATURES = 50000
@@ -34,62 +35,70 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def word_block(
-    rows: DataFrame, n_docs: int, stop_words=SHORT_STOP_WORDS, min_df: int = WORD_MIN_DF, fit_rows: DataFrame | None = None
-) -> Block:
-    """Word 1-2-gram TF-IDF of the logistic regression (ASCII words, accents stripped)."""
-    grams = rows.select("split", "id", tx.word_ngrams(linear_text("text"), stop_words).alias("grams"))
-    tf = tfidf.term_frequencies(grams)
+def fixed_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def word_block(texts: DataFrame, n_docs: int, min_df: int = WORD_MIN_DF, fit_rows: DataFrame | None = None) -> Block:
+    """Word 1-2-gram TF-IDF of the logistic regression over ``lr`` recipe text."""
+    tf = tfidf.term_frequencies(grams_of_text(texts, "lr_word"))
     fit_tf = tf if fit_rows is None else tf.join(fit_rows.select("split", "id"), ["split", "id"], "left_semi")
-    vocab = tfidf.term_vocabulary(fit_tf, n_docs, min_df=min_df)
+    vocab = fixed_rows(tfidf.term_vocabulary(fit_tf, n_docs, min_df=min_df))
     return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab), None)
 
 
-def char_block(rows: DataFrame, n_docs: int, max_features: int = CHAR_MAX_FEATURES) -> Block:
-    """Character 2-6-gram TF-IDF over the most frequent grams."""
-    text = tx.collapse_whitespace_runs(linear_text("text"))
-    grams = rows.select("split", "id", tx.char_ngrams(text, 2, 6).alias("grams"))
-    tf = tfidf.term_frequencies(grams)
-    vocab = tfidf.term_vocabulary(tf, n_docs, max_features=max_features)
+def char_block(texts: DataFrame, n_docs: int, max_features: int = CHAR_MAX_FEATURES) -> Block:
+    """Character 2-6-gram TF-IDF over the most frequent grams of ``lr`` recipe text."""
+    tf = tfidf.term_frequencies(grams_of_text(texts, "lr_char"))
+    vocab = fixed_rows(tfidf.term_vocabulary(tf, n_docs, max_features=max_features))
     return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab, vocab_bound=max_features), max_features)
 
 
-def svm_block(rows: DataFrame, fit_rows: DataFrame, n_fit: int) -> Block:
-    """SVM word 1-2-grams: runs of 2+ Unicode word characters, df bounds fitted on ``fit_rows``."""
-    text = F.lower(tx.normalize_text("text", "linear"))
-    grams = rows.select("split", "id", tx.word_ngrams(text, (), tx.UNICODE_WORD2_PATTERN).alias("grams"))
-    tf = tfidf.term_frequencies(grams)
+def svm_block(texts: DataFrame, fit_rows: DataFrame, n_fit: int) -> Block:
+    """SVM word 1-2-grams over ``svm_word`` recipe text, df bounds fitted on ``fit_rows``."""
+    tf = tfidf.term_frequencies(grams_of_text(texts, "svm_word"))
     fit_tf = tf.join(fit_rows.select("split", "id"), ["split", "id"], "left_semi")
-    vocab = tfidf.term_vocabulary(fit_tf, n_fit, min_df=SVM_MIN_DF, max_df=SVM_MAX_DF)
+    vocab = fixed_rows(tfidf.term_vocabulary(fit_tf, n_fit, min_df=SVM_MIN_DF, max_df=SVM_MAX_DF))
     return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab), None)
 
 
 def corpus_and_size(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    rows = corpus(spark, root)
+    """The corpus rows, checkpointed, and their number."""
+    rows = fixed_rows(corpus(spark, root))
     return rows, rows.count()
 
 
+def lr_texts(rows: DataFrame) -> DataFrame:
+    """``(split, id, text)`` of the logistic recipes, checkpointed: the accent
+    folding runs in Python once, and both TF-IDF blocks reuse its output."""
+    return fixed_rows(recipe_text(rows, "lr_word"))
+
+
 def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Word terms with df >= 2 over train and test rows, with smoothed idf."""
     rows, n = corpus_and_size(spark, root)
-    return word_block(rows, n).vocab.select("term", "df", "idf")
+    return word_block(lr_texts(rows), n).vocab.select("term", "df", "idf")
 
 
 def tfidf_word(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length sublinear TF-IDF of each comment's word 1-2-grams."""
     rows, n = corpus_and_size(spark, root)
-    return word_block(rows, n).weights
+    return word_block(lr_texts(rows), n).weights
 
 
 def tfidf_char(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length sublinear TF-IDF over the 50,000 most frequent character grams."""
     rows, n = corpus_and_size(spark, root)
-    return char_block(rows, n).weights
+    return char_block(lr_texts(rows), n).weights
 
 
-def stacked(rows: DataFrame, n: int, stop_words=SHORT_STOP_WORDS) -> tuple[DataFrame, int]:
-    char = char_block(rows, n)
-    word = word_block(rows, n, stop_words)
+def stacked(rows: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """Character block then word block of the corpus rows, and the total width."""
+    texts = lr_texts(rows)
+    char = char_block(texts, n)
+    word = word_block(texts, n)
     return tfidf.stack_features([(char.weights, char.vocab), (word.weights, word.vocab)])
 
 

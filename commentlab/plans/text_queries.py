@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
+from commentlab.operators.text_model import recipe_grams
 from commentlab.plans.common import CORPUS_CTE, IPV4_SQL, TOKEN_SQL, URL_SQL, corpus
 
-# Stop words of the word n-gram features.
-SHORT_STOP_WORDS = (
-    "to", "in", "it", "is", "on", "so", "he", "be", "me", "we", "no", "do", "go", "my", "up",
-)
+SHORT_STOP_WORDS = tx.SHORT_STOP_WORDS
 
 
 def _text_query(spark: SparkSession, root: str, fn) -> DataFrame:
@@ -125,12 +123,9 @@ def linear_rows(rows: DataFrame) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``(split, id, grams)``: ASCII words without stop words, then their bigrams."""
-    return linear_rows(corpus(spark, root)).select(
-        "split", "id", tx.word_ngrams("text", SHORT_STOP_WORDS).alias("grams")
-    )
+    return recipe_grams(corpus(spark, root), "lr_word")
 
 
 def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``(split, id, grams)``: character 2- to 6-grams of the squeezed text."""
-    text = tx.collapse_whitespace_runs("text")
-    return linear_rows(corpus(spark, root)).select("split", "id", tx.char_ngrams(text, 2, 6).alias("grams"))
+    return recipe_grams(corpus(spark, root), "lr_char")
