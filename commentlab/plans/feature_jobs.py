@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from commentlab.functions import text as tx
 from commentlab.operators import tfidf
 from commentlab.plans.common import corpus
+from commentlab.plans.text_queries import WORD_NGRAMS_CTE
 from commentlab.operators.text_model import grams_of_text, recipe_text
 from commentlab.session import ensure_checkpoint_dir
 
@@ -107,3 +108,33 @@ def stack_features(spark: SparkSession, root: str) -> DataFrame:
     rows, n = corpus_and_size(spark, root)
     long, _ = stacked(rows, n)
     return long
+
+
+# Word TF-IDF over the n-grams of ``WORD_NGRAMS_CTE`` (min_df 2, smoothed idf).
+TFIDF_WORD_CTE = WORD_NGRAMS_CTE + f""",
+docs AS (SELECT count(*) AS n FROM word_grams),
+word_tf AS (
+    SELECT split, id, term, count(*) AS tf
+    FROM (SELECT split, id, unnest(grams) AS term FROM word_grams) GROUP BY split, id, term
+),
+word_df AS (SELECT term, count(*) AS df FROM word_tf GROUP BY term),
+word_vocab AS (
+    SELECT term, df, ln((1 + n) / (1.0 + df)) + 1 AS idf FROM word_df, docs
+    WHERE df >= {WORD_MIN_DF} AND df <= n
+),
+word_raw AS (
+    SELECT t.split, t.id, t.term, (1 + ln(t.tf)) * v.idf AS raw FROM word_tf t JOIN word_vocab v USING (term)
+),
+word_weights AS (
+    SELECT split, id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY split, id)) AS weight FROM word_raw
+)"""
+
+TERM_VOCABULARY_SQL = f"""
+WITH {TFIDF_WORD_CTE}
+SELECT term, df, idf FROM word_vocab
+"""
+
+TFIDF_WORD_SQL = f"""
+WITH {TFIDF_WORD_CTE}
+SELECT split, id, term, weight FROM word_weights
+"""

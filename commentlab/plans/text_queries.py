@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
 from commentlab.operators.text_model import recipe_grams
-from commentlab.plans.common import CORPUS_CTE, IPV4_SQL, TOKEN_SQL, URL_SQL, corpus
+from commentlab.plans.common import CORPUS_CTE, IPV4_SQL, TOKEN_SQL, URL_SQL, corpus, sql_lower
 
 SHORT_STOP_WORDS = tx.SHORT_STOP_WORDS
 
@@ -129,3 +129,24 @@ def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
 def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
     """``(split, id, grams)``: character 2- to 6-grams of the squeezed text."""
     return recipe_grams(corpus(spark, root), "lr_char")
+
+
+# The word n-grams of the linear models.  ``nfkd_strip_marks`` is NFKD
+# followed by dropping combining marks; DuckDB has no built-in for it, so the
+# caller registers one before running this SQL.
+WORD_NGRAMS_CTE = CORPUS_CTE + f""",
+lr_text AS (SELECT split, id, {sql_lower('nfkd_strip_marks(text)')} AS t FROM cleaned),
+lr_words AS (
+    SELECT split, id,
+           list_filter(regexp_extract_all(t, '[A-Za-z0-9_]+'), lambda w: NOT list_contains([{_STOP_SQL}], w)) AS w
+    FROM lr_text
+),
+word_grams AS (
+    SELECT split, id, list_concat(w, list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS grams
+    FROM lr_words
+)"""
+
+WORD_NGRAMS_SQL = f"""
+WITH {WORD_NGRAMS_CTE}
+SELECT split, id, grams FROM word_grams
+"""

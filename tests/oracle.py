@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 
 import duckdb
+from duckdb.sqltypes import VARCHAR
 
 TABLES = (
     "train_comments",
@@ -18,9 +20,15 @@ TABLES = (
 )
 
 
+def _nfkd_strip_marks(s: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFKD", s) if unicodedata.category(c) != "Mn")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # NFKD then combining marks dropped, which DuckDB lacks as a built-in.
+    con.create_function("nfkd_strip_marks", _nfkd_strip_marks, [VARCHAR], VARCHAR)
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
