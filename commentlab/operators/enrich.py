@@ -81,11 +81,16 @@ def edit_class(token: str, word: str) -> int | None:
     return None
 
 
-@F.pandas_udf(T.IntegerType())
-def _edit_class_udf(tokens: pd.Series, words: pd.Series) -> pd.Series:
+def _edit_classes(tokens: pd.Series, words: pd.Series) -> pd.Series:
     return pd.Series([edit_class(t, w) for t, w in zip(tokens, words)], dtype="Int32")
 
 
+# Marked nondeterministic only so that the optimiser keeps it where it is
+# written: a filter on its result would otherwise be copied below the
+# shuffle and run the Python check twice.
+_edit_class_udf = F.pandas_udf(_edit_classes, T.IntegerType()).asNondeterministic()
+
+
 def deletion_variants(word: Column, max_deletes: int = 2) -> Column:
     """The distinct strings left after deleting 0 to ``max_deletes`` code points."""
     n = F.length(word)
@@ -130,10 +135,12 @@ def _best_candidates(tokens: DataFrame, dict_rows: DataFrame, deletes: int) -> D
         .filter(F.abs(F.length("token") - F.length("word")) <= deletes)
         .filter(F.levenshtein("token", "word", 2 * deletes) >= 0)
     )
-    # The exact check runs in Python: spread it over every core, whatever
-    # size adaptive execution would give the shuffled pairs.
+    # The exact check runs in Python and its cost grows with the pairs, not
+    # with the bytes shuffled before the join: spread the pairs over a fixed
+    # number of tasks (by token and word, so no earlier partitioning by token
+    # makes this step a no-op that adaptive execution could shrink).
     checked = (
-        pairs.repartition(_work_partitions(spark), "token")
+        pairs.repartition(_work_partitions(spark), "token", "word")
         .withColumn("edits", _edit_class_udf("token", "word"))
         .filter(F.col("edits").isNotNull() & (F.col("edits") <= deletes))
     )
@@ -152,7 +159,8 @@ def spell_correct(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     is null.  One-edit candidates come from single deletions; only tokens
     without one go on to the wider two-deletion join.
     """
-    tokens = words.select("token").where(F.col("token").isNotNull()).distinct()
+    ensure_checkpoint_dir(words.sparkSession)
+    tokens = words.select("token").where(F.col("token").isNotNull()).distinct().checkpoint(eager=True)
     dict_rows = dictionary.select("word", "freq")
     max_len = dict_rows.agg(F.max(F.length("word"))).first()[0] or 0
     lookup = _checked_broadcast(dict_rows)
@@ -161,7 +169,6 @@ def spell_correct(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     # A word within two edits differs in length by at most two, so longer
     # tokens have no candidate and need no variants.
     reachable = unknown.filter(F.length("token") <= max_len + 2)
-    ensure_checkpoint_dir(tokens.sparkSession)
     one = _best_candidates(reachable, dict_rows, 1).checkpoint(eager=True)
     rest = reachable.join(one.select("token"), "token", "left_anti")
     two = _best_candidates(rest, dict_rows, 2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentlab.functions import text as tx
 from commentlab.operators import enrich
 from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus, corpus_tokens
-from commentlab.plans.feature_jobs import fixed_rows
+from commentlab.plans.feature_jobs import fixed_keyed_rows, fixed_rows
 from commentlab.schema import ID, LABELS, TEXT
 from commentlab.session import job_dir
 from commentlab.sources.tables import table
@@ -69,7 +69,7 @@ def spelling_sentiment_enrichment_job(spark: SparkSession, root: str) -> DataFra
     result, with the labels of labelled rows, is written per split.
     """
     rows = corpus(spark, root)
-    cleaned = fixed_rows(
+    cleaned = fixed_keyed_rows(
         rows.select("split", ID, tx.normalize_text("text", "spell").alias("text"))
     )
     tokens = cleaned.select("split", ID, tx.word_tokens("text").alias("tokens"))

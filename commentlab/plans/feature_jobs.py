@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
 from commentlab.operators import tfidf
-from commentlab.plans.common import corpus
-from commentlab.plans.text_queries import WORD_NGRAMS_CTE
+from commentlab.plans.common import corpus, text_partitions
+from commentlab.plans.text_queries import CHAR_NGRAMS_CTE, WORD_NGRAMS_CTE
 from commentlab.operators.text_model import grams_of_text, recipe_text
 from commentlab.session import ensure_checkpoint_dir
 
@@ -42,6 +42,17 @@ def fixed_rows(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fixed_keyed_rows(df: DataFrame, key=("split", "id")) -> DataFrame:
+    """:func:`fixed_rows`, then hash-partitioned on ``key``.
+
+    A checkpoint does not remember how its rows were partitioned.  Shuffling
+    the compact per-comment rows once here lets every later per-comment step
+    (term counts, norms, regrouping) run without shuffling the much larger
+    exploded rows.
+    """
+    return fixed_rows(df).repartition(text_partitions(df.sparkSession), *key)
+
+
 def word_block(texts: DataFrame, n_docs: int, min_df: int = WORD_MIN_DF, fit_rows: DataFrame | None = None) -> Block:
     """Word 1-2-gram TF-IDF of the logistic regression over ``lr`` recipe text."""
     tf = tfidf.term_frequencies(grams_of_text(texts, "lr_word"))
@@ -67,14 +78,14 @@ def svm_block(texts: DataFrame, fit_rows: DataFrame, n_fit: int) -> Block:
 
 def corpus_and_size(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """The corpus rows, checkpointed, and their number."""
-    rows = fixed_rows(corpus(spark, root))
+    rows = fixed_keyed_rows(corpus(spark, root))
     return rows, rows.count()
 
 
 def lr_texts(rows: DataFrame) -> DataFrame:
     """``(split, id, text)`` of the logistic recipes, checkpointed: the accent
     folding runs in Python once, and both TF-IDF blocks reuse its output."""
-    return fixed_rows(recipe_text(rows, "lr_word"))
+    return fixed_keyed_rows(recipe_text(rows, "lr_word"))
 
 
 def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -138,3 +149,40 @@ TFIDF_WORD_SQL = f"""
 WITH {TFIDF_WORD_CTE}
 SELECT split, id, term, weight FROM word_weights
 """
+
+
+# Character 2- to 6-gram TF-IDF over the 50,000 most frequent grams.
+TFIDF_CHAR_CTE = CHAR_NGRAMS_CTE + f""",
+char_docs AS (SELECT count(*) AS n FROM char_grams),
+char_tf AS (
+    SELECT split, id, term, count(*) AS tf
+    FROM (SELECT split, id, unnest(grams) AS term FROM char_grams) GROUP BY split, id, term
+),
+char_stats AS (SELECT term, count(*) AS df, sum(tf) AS total FROM char_tf GROUP BY term),
+char_vocab AS (
+    SELECT term, df, ln((1 + n) / (1.0 + df)) + 1 AS idf
+    FROM (SELECT * FROM char_stats ORDER BY total DESC, term LIMIT {CHAR_MAX_FEATURES}), char_docs
+),
+char_raw AS (
+    SELECT t.split, t.id, t.term, (1 + ln(t.tf)) * v.idf AS raw FROM char_tf t JOIN char_vocab v USING (term)
+),
+char_weights AS (
+    SELECT split, id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY split, id)) AS weight FROM char_raw
+)"""
+
+TFIDF_CHAR_SQL = f"""
+WITH {TFIDF_CHAR_CTE}
+SELECT split, id, term, weight FROM char_weights
+"""
+
+STACK_FEATURES_SQL = f"""
+WITH {TFIDF_CHAR_CTE}, {TFIDF_WORD_CTE[len(WORD_NGRAMS_CTE) + 1:]},
+char_index AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS feature FROM char_vocab),
+word_index AS (
+    SELECT term, CAST((SELECT count(*) FROM char_vocab) + row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS feature
+    FROM word_vocab
+)
+SELECT w.split, w.id, i.feature, w.weight AS value FROM char_weights w JOIN char_index i USING (term)
+UNION ALL
+SELECT w.split, w.id, i.feature, w.weight AS value FROM word_weights w JOIN word_index i USING (term)
+"""

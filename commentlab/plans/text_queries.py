@@ -150,3 +150,21 @@ WORD_NGRAMS_SQL = f"""
 WITH {WORD_NGRAMS_CTE}
 SELECT split, id, grams FROM word_grams
 """
+
+
+# White space as Python's str.split() sees it, in RE2 syntax for DuckDB.
+_WS_RE2 = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# The character 2- to 6-grams of the linear models, over the same text as the words.
+CHAR_NGRAMS_CTE = WORD_NGRAMS_CTE + f""",
+char_text AS (SELECT split, id, regexp_replace(t, '{_WS_RE2}{{2,}}', ' ', 'g') AS t FROM lr_text),
+char_grams AS (
+    SELECT split, id,
+           flatten([list_transform(range(1, length(t) - n + 2), lambda i: substring(t, i, n)) FOR n IN range(2, 7)]) AS grams
+    FROM char_text
+)"""
+
+CHAR_NGRAMS_SQL = f"""
+WITH {CHAR_NGRAMS_CTE}
+SELECT split, id, grams FROM char_grams
+"""
