@@ -35,17 +35,23 @@ def vocabulary_cut(vocab: DataFrame, num_words: int, min_count: int = 1) -> Data
 
 
 def corpus_summary(tokens: DataFrame, counts: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """One row: rows per split, total, distinct and repeated tokens, empty rows."""
-    rows = tokens.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-        F.coalesce(F.sum(F.size(tokens_col)), F.lit(0)).cast("long").alias("total_tokens"),
-        F.count_if(F.size(tokens_col) == 0).alias("empty_rows"),
-    ).withColumn("_k", F.lit(1))
-    vocab = counts.agg(
-        F.count(F.lit(1)).alias("distinct_tokens"),
-        F.count_if(F.col("n") > 1).alias("repeated_tokens"),
-    ).withColumn("_k", F.lit(1))
-    return rows.join(vocab, "_k").select(
-        "train_rows", "test_rows", "total_tokens", "distinct_tokens", "repeated_tokens", "empty_rows"
+    """One row: rows per split, total, distinct and repeated tokens, empty rows.
+
+    Row statistics and vocabulary statistics come from one partial
+    aggregation over the two inputs side by side, so no join is needed.
+    """
+    rows = tokens.select(
+        F.lit(True).alias("_row"), "split", F.size(tokens_col).alias("_len"), F.lit(None).cast("long").alias("n")
+    )
+    terms = counts.select(
+        F.lit(False).alias("_row"), F.lit(None).cast("string").alias("split"), F.lit(None).cast("int").alias("_len"), "n"
+    )
+    row = F.col("_row")
+    return rows.unionByName(terms).agg(
+        F.count_if(row & (F.col("split") == "train")).alias("train_rows"),
+        F.count_if(row & (F.col("split") == "test")).alias("test_rows"),
+        F.coalesce(F.sum(F.when(row, F.col("_len"))), F.lit(0)).cast("long").alias("total_tokens"),
+        F.count_if(~row).alias("distinct_tokens"),
+        F.count_if(~row & (F.col("n") > 1)).alias("repeated_tokens"),
+        F.count_if(row & (F.col("_len") == 0)).alias("empty_rows"),
     )
