@@ -233,10 +233,17 @@ def sentiment_polarity(tokens: DataFrame, lexicon: DataFrame, key=("split", "id"
 
 
 def apply_corrections(tokens: DataFrame, corrections: DataFrame, key=("split", "id"), tokens_col: str = "tokens") -> DataFrame:
-    """Replace each token by its correction, keeping order: ``(*key, tokens)``."""
+    """Replace each token by its correction, keeping order: ``(*key, tokens)``.
+
+    Only corrections that change a word are joined.  Dictionary words, which
+    include the most frequent tokens, keep their text without taking part in
+    the join, so a word making up a large share of all tokens never becomes
+    a hot join key; the changed words are broadcast when their count allows.
+    """
     key = list(key)
+    changed = corrections.select("token", "correction").filter(F.col("token") != F.col("correction"))
     positions = tokens.select(*key, F.posexplode_outer(tokens_col).alias("pos", "token"))
-    fixed = positions.join(corrections.select("token", "correction"), "token", "left").select(
+    fixed = positions.join(_checked_broadcast(changed), "token", "left").select(
         *key, "pos", F.coalesce(F.col("correction"), F.col("token")).alias("token")
     )
     grouped = fixed.groupBy(*key).agg(
