@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+from datasets import data_root
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 
 from commentlab.plans import metric_jobs, vocab_jobs
 from commentlab.plans.common import CORPUS_CTE
-from conftest import data_root
+from datasets import data_root
 from oracle import duck
 
 ROOTS = ["sf0.01", "odd"]

@@ -15,7 +15,7 @@ from commentlab.plans import (
     sequence_jobs,
     vocab_jobs,
 )
-from conftest import data_root
+from datasets import data_root
 
 JOBS = [
     vocab_jobs.token_counts,
