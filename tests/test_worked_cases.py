@@ -228,3 +228,18 @@ def test_spark_blend_ignores_row_order_and_sets_aside_missing_ids(spark):
     got = {r["id"]: r["score"] for r in blend.collect()}
     assert [got[str(i)] for i in range(4)] == pytest.approx([0.325, 0.175, 0.625, 0.475])
     assert [r["id"] for r in left_out.collect()] == ["extra"]
+
+
+@pytest.mark.parametrize(
+    "text, tokens",
+    [
+        ("Don't stop, I can't!", "do n't stop , i ca n't !"),
+        ('He said "hello" (twice).', "he said `` hello '' ( twice ) ."),
+        ("They'll gonna win... maybe?", "they 'll gon na win ... maybe ?"),
+        ("Cost: $5 & more; ok", "cost : $ 5 & more ; ok"),
+        ("  Multiple   spaces\there. ", "multiple spaces here ."),
+        ("", ""),
+    ],
+)
+def test_treebank_tokens_pinned(spark, text, tokens):
+    assert one(spark, text, tx.treebank_tokens) == tokens
