@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commentlab.llm.rolling import rolling_hashes, text_starts
 from commentlab.sources.tables import table
 
 WINDOW = 35
@@ -42,8 +43,7 @@ BUCKET_BYTES = 12 << 20
 _ASK_BLOCKS = "bucket long, chunk long, blocks binary, probes binary"
 _ASK_WINDOWS = "bucket long, chunk long, probes binary"
 _ANSWER = "chunk long, bucket long, hits binary"
-_BASE_A = np.uint64(0x9E3779B97F4A7C15)
-_BASE_B = np.uint64(0xC2B2AE3D27D4EB4F)
+_OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -62,26 +62,6 @@ def _word_hashes(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets
 
 
-def _rolling(hashes: np.ndarray, size: int, base: np.uint64) -> np.ndarray:
-    """The polynomial hash of every ``size`` consecutive words."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for j in range(size):
-        out *= base
-        out += hashes[j : j + n]
-    return out ^ (out >> _HALF)
-
-
-def _starts(offsets: np.ndarray, size: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``n`` rolling positions lie within one text, and each position's place in it."""
-    lengths = np.diff(offsets)
-    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    left = np.repeat(lengths, lengths) - place
-    return (left >= size)[:n], place[:n]
-
-
 def _at_most_twice(keys: np.ndarray) -> np.ndarray:
     """The sorted keys, with those that occur more often kept twice."""
     keys = np.sort(keys)
@@ -107,17 +87,17 @@ def _flat(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
 
 def _block_keys(hashes: np.ndarray, offsets: np.ndarray, block: int, buckets: int):
     """Keys ``bucket << 32 | remainder`` of the rolling blocks, and which are aligned."""
-    rolled = _rolling(hashes, block, _BASE_A)
-    inside, place = _starts(offsets, block, len(rolled))
+    rolled = rolling_hashes(hashes, block)
+    inside, place = text_starts(offsets, block, len(rolled))
     keys = ((rolled >> _HALF) % np.uint64(buckets) << _HALF) | (rolled & _LOW)
     return keys, inside, inside & (place % block == 0)
 
 
 def _window_keys(hashes: np.ndarray, offsets: np.ndarray, window: int, buckets: int):
     """Bucket and 64-bit remainder of every window, from two independent hashes."""
-    rolled = _rolling(hashes, window, _BASE_A)
-    bucket = _rolling(hashes, window, _BASE_B) % np.uint64(buckets)
-    inside, place = _starts(offsets, window, len(rolled))
+    rolled = rolling_hashes(hashes, window)
+    bucket = rolling_hashes(hashes, window, _OTHER_BASE) % np.uint64(buckets)
+    inside, place = text_starts(offsets, window, len(rolled))
     return bucket, rolled, inside, place
 
 
