@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ from commentlab.sources.tables import table
 SAMPLE_ROWS = 20_000
 #: Groups up to this number travel to every task; more are joined by shuffle.
 BROADCAST_GROUPS = 1_000_000
-FEATURES = 1 << 18
+#: Tokens a model may weigh: those in most of the sample's documents, and in five at least.
+VOCABULARY = 1 << 15
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SYMBOLS = "!#$%&*+/<=>@\\^_{|}~"
 _EDGE = 0.001
@@ -58,11 +59,11 @@ def fit_evidence(labelled: DataFrame, labels: list[str], text_col: str = "text")
     """One sparse logistic model per 0/1 column of ``labels``.  Rows whose label is
     null are left out; a label of one class gives a constant model."""
     models = {}
-    tokens = labelled.select(*labels, text_tokens(F.col(text_col)).alias("tokens")).checkpoint()
+    tokens = labelled.select(*labels, text_tokens(F.col(text_col)).alias("tokens")).coalesce(8).checkpoint()
+    words = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, minDF=5, binary=True)
     for label in labels:
         fit = LogisticRegression(labelCol=label, regParam=0.0005, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-        stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True), fit]
-        models[label] = Pipeline(stages=stages).fit(tokens.filter(F.col(label).isNotNull()))
+        models[label] = Pipeline(stages=[words, fit]).fit(tokens.filter(F.col(label).isNotNull()))
     return models
 
 
