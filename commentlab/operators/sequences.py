@@ -142,22 +142,19 @@ def pool_embeddings(
     head_vectors = vectors.join(bounded_broadcast(head, num_words), "token").select(
         "token", array_to_vector(F.col("vector")).alias("_v")
     )
-    exploded = tokens.select(*key, F.explode_outer(tokens_col).alias("token"))
-    joined = exploded.join(bounded_broadcast(head_vectors, num_words), "token", "left")
+    exploded = tokens.select(*key, F.explode(tokens_col).alias("token"))
+    joined = exploded.join(bounded_broadcast(head_vectors, num_words), "token")
     stats = Summarizer.metrics("mean", "max")
     pooled = joined.groupBy(*key).agg(
         F.count("_v").cast("int").alias("n_vectors"),
         stats.summary(F.col("_v")).alias("_s"),
-    )
-    to_floats = lambda c: F.when(
-        F.col("n_vectors") > 0, vector_to_array(c, "float32")
-    )
-    return pooled.select(
+    ).select(
         *key,
         "n_vectors",
-        to_floats(F.col("_s.mean")).alias("mean"),
-        to_floats(F.col("_s.max")).alias("max"),
+        vector_to_array("_s.mean", "float32").alias("mean"),
+        vector_to_array("_s.max", "float32").alias("max"),
     )
+    return tokens.select(*key).join(pooled, key, "left").fillna(0, "n_vectors")
 
 
 def onehot_vectors(ids: str | Column, size: int) -> Column:

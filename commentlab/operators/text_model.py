@@ -48,18 +48,20 @@ def recipe_text(rows: DataFrame, recipe: str, key: Sequence[str] = KEY, text_col
     raise ValueError(f"unknown recipe {recipe!r}")
 
 
-def grams_of_text(texts: DataFrame, recipe: str, key: Sequence[str] = KEY) -> DataFrame:
+def grams_of_text(
+    texts: DataFrame, recipe: str, key: Sequence[str] = KEY, stop_words: Sequence[str] = tx.SHORT_STOP_WORDS
+) -> DataFrame:
     """``(*key, grams)`` from the output of :func:`recipe_text`.
 
     ``svm_word``: runs of two or more Unicode word characters and their bigrams.
-    ``lr_word``: ASCII words without the short stop list, and their bigrams.
+    ``lr_word``: ASCII words without ``stop_words``, and their bigrams.
     ``lr_char``: 2- to 6-grams of the text with white-space runs squeezed.
     """
     key = list(key)
     if recipe == "lr_char":
         return texts.select(*key, tx.char_ngrams(tx.collapse_whitespace_runs("text"), 2, 6).alias("grams"))
     if recipe == "lr_word":
-        words = texts.select(*key, tx.word_list("text", tx.SHORT_STOP_WORDS).alias("_w"))
+        words = texts.select(*key, tx.word_list("text", stop_words).alias("_w"))
     elif recipe == "svm_word":
         words = texts.select(*key, tx.word_list("text", (), tx.UNICODE_WORD2_PATTERN).alias("_w"))
     else:
@@ -129,9 +131,17 @@ class LinearTextPipeline:
         """Write vocabulary, models and a small description below ``path``."""
         spark = self.vocab.sparkSession
         self.vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        constant = {l: m.y for l, m in self.models.items() if isinstance(m, md.ConstantClass)}
         for label, model in self.models.items():
-            model.write().overwrite().save(os.path.join(path, "models", label))
-        meta = {"recipe": self.recipe, "kind": self.kind, "width": self.width, "labels": list(self.models)}
+            if label not in constant:
+                model.write().overwrite().save(os.path.join(path, "models", label))
+        meta = {
+            "recipe": self.recipe,
+            "kind": self.kind,
+            "width": self.width,
+            "labels": list(self.models),
+            "constant": constant,
+        }
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(os.path.join(path, "meta"))
@@ -140,6 +150,10 @@ class LinearTextPipeline:
     def load(cls, spark: SparkSession, path: str) -> LinearTextPipeline:
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
         model_cls = _MODEL_CLASSES[meta["kind"]]
-        models = {l: model_cls.load(os.path.join(path, "models", l)) for l in meta["labels"]}
+        constant = meta.get("constant", {})
+        models = {
+            l: md.ConstantClass(constant[l]) if l in constant else model_cls.load(os.path.join(path, "models", l))
+            for l in meta["labels"]
+        }
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
         return cls(meta["recipe"], meta["kind"], vocab, int(meta["width"]), models)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
+from commentlab.functions.text import SHORT_STOP_WORDS
 from commentlab.operators import tfidf
 from commentlab.plans.common import corpus, text_partitions
 from commentlab.plans.text_queries import CHAR_NGRAMS_CTE, WORD_NGRAMS_CTE
@@ -53,9 +55,15 @@ def fixed_keyed_rows(df: DataFrame, key=("split", "id")) -> DataFrame:
     return fixed_rows(df).repartition(text_partitions(df.sparkSession), *key)
 
 
-def word_block(texts: DataFrame, n_docs: int, min_df: int = WORD_MIN_DF, fit_rows: DataFrame | None = None) -> Block:
+def word_block(
+    texts: DataFrame,
+    n_docs: int,
+    min_df: int = WORD_MIN_DF,
+    fit_rows: DataFrame | None = None,
+    stop_words: Sequence[str] = SHORT_STOP_WORDS,
+) -> Block:
     """Word 1-2-gram TF-IDF of the logistic regression over ``lr`` recipe text."""
-    tf = tfidf.term_frequencies(grams_of_text(texts, "lr_word"))
+    tf = tfidf.term_frequencies(grams_of_text(texts, "lr_word", stop_words=stop_words))
     fit_tf = tf if fit_rows is None else tf.join(fit_rows.select("split", "id"), ["split", "id"], "left_semi")
     vocab = fixed_rows(tfidf.term_vocabulary(fit_tf, n_docs, min_df=min_df))
     return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab), None)
@@ -106,11 +114,11 @@ def tfidf_char(spark: SparkSession, root: str) -> DataFrame:
     return char_block(lr_texts(rows), n).weights
 
 
-def stacked(rows: DataFrame, n: int) -> tuple[DataFrame, int]:
+def stacked(rows: DataFrame, n: int, stop_words: Sequence[str] = SHORT_STOP_WORDS) -> tuple[DataFrame, int]:
     """Character block then word block of the corpus rows, and the total width."""
     texts = lr_texts(rows)
     char = char_block(texts, n)
-    word = word_block(texts, n)
+    word = word_block(texts, n, stop_words=stop_words)
     return tfidf.stack_features([(char.weights, char.vocab), (word.weights, word.vocab)])
 
 
