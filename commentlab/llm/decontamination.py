@@ -32,7 +32,9 @@ SHORTEST = 5
 MIN_COVERED = 0.5
 #: Benchmark items looked up in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 50_000
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 18
+#: Texts taken apart at a time, which bounds a task's memory.
+_TEXTS_AT_ONCE = 256
 
 _NUMBER = re.compile(r"[-+]?\d[\d.,:/]*")
 _MEASURE = re.compile(r"[-+]?\d[\d.,:/]*([^\W\d_]{1,4})")
@@ -114,9 +116,9 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFra
     def run(batches):
         canonical = _Canonical()
         for batch in batches:
-            yield _windows(
-                batch.column("id").to_pylist(), batch.column("text").to_pylist(), canonical, sizes, wanted and wanted.value
-            )
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
+                yield _windows(ids, texts, canonical, sizes, wanted and wanted.value)
 
     return texts.select("id", "text").mapInArrow(run, _WINDOWS)
 
