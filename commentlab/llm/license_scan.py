@@ -2,8 +2,8 @@
 
 Every line of a file is compared with known licence notices by the cosine of
 their TF-IDF vectors.  A line can only be similar enough if it shares one of a
-notice's heavier terms, so lines without any are passed over before they are
-taken apart.  A file's own notice counts first; a file without one inherits the
+notice's telling terms, so lines without any are passed over before their
+weights are worked out.  A file's own notice counts first; a file without one inherits the
 licence of the nearest directory above it that has a licence file.
 """
 
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Least cosine of a line and a notice.
-SIMILARITY = 0.7
+SIMILARITY = 0.75
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.\-_].*)?$"
 
+#: English words that say little about a licence: they are looked for last.
+COMMON_WORDS = frozenset("a and any are as at be by for from in is it may not of on or that the this to under use was with you your".split())
+
 #: SPDX identifiers with the notices that name them in files.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -32,14 +35,14 @@ NOTICES = [
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "The MIT License"),
+    ("MIT", "MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)*"), F.lit(0))
 
 
 def _weigh(counts: DataFrame, idf: DataFrame, unseen: float, keys: list[str]) -> DataFrame:
@@ -66,15 +69,16 @@ def _vectors(notices: DataFrame) -> tuple[DataFrame, DataFrame, float]:
 
 
 def _telling_terms(vectors: DataFrame, similarity: float) -> list[str]:
-    """Terms of which a line must have one: without a notice's heaviest terms, the
-    rest of its vector is too short for the cosine to reach ``similarity``."""
+    """Terms of which a line must have one: without them, what is left of each
+    notice's vector is too short for the cosine to reach ``similarity``.  Any order
+    of terms gives such a list; common words come last, so few lines pass."""
     notices: dict = {}
     for row in vectors.collect():
         notices.setdefault(row["notice"], []).append((row["weight"], row["term"]))
     telling = set()
     for terms in notices.values():
         rest = 1.0
-        for weight, term in sorted(terms, reverse=True):
+        for weight, term in sorted(terms, key=lambda t: (t[1] in COMMON_WORDS, -t[0])):
             if rest < similarity**2 - 1e-9:
                 break
             telling.add(term)

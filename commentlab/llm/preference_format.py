@@ -12,13 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlab.session import ensure_checkpoint_dir
+
+#: Pairs whose split points, 16 bytes each, travel to every task; more are joined by shuffle.
+BROADCAST_PAIRS = 5_000_000
 OPENING, CLOSING = "<|{}|>\n", "<|end|>\n"
 
 
-def _turns(side: DataFrame, name: str) -> DataFrame:
-    """One row per pair and turn number; of several, the smallest role and text."""
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return side.filter("pair_id is not null and turn is not null").groupBy("pair_id", "turn").agg(F.min(said).alias(name))
+def _splits(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per pair, the first turn whose rows differ between the sides; null if none does.
+
+    Rows are compared by hash, added for one side and subtracted for the other,
+    so neither texts nor all turns of a conversation have to meet in one task.
+    """
+    said = lambda side, sign: side.select(
+        "pair_id", "turn", F.lit(sign).alias("n"), (sign * F.xxhash64("role", "text").cast("decimal(38,0)")).alias("said")
+    )
+    return (
+        said(chosen, 1)
+        .union(said(rejected, -1))
+        .groupBy("pair_id", "turn")
+        .agg(F.sum("n").alias("n"), F.sum("said").alias("said"))
+        .groupBy("pair_id")
+        .agg(F.min(F.when((F.col("n") != 0) | (F.col("said") != 0), F.col("turn"))).alias("split"))
+    )
 
 
 def _opening(role: Column) -> Column:
@@ -35,23 +52,25 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     number missing on both sides is no difference.  Characters ``learn_from`` to
     ``learn_to`` of ``rendered`` count for the loss: the text and end mark of
     assistant turns in completions, else none (0, 0).  Null roles and texts are
-    empty; rows without pair or turn are left out.  Pairs without a difference
-    are all prompt and have no completions.
+    empty; rows without pair or turn are left out.  Several rows of one turn are
+    compared together and rendered one by one.  Pairs without a difference are
+    all prompt and have no completions.
     """
-    turns = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["pair_id", "turn"], "full")
-    same = F.col("chosen").eqNullSafe(F.col("rejected"))
-    splits = turns.groupBy("pair_id").agg(F.min(F.when(~same, F.col("turn"))).alias("split"))
-    part = lambda name: F.struct(F.lit(name).alias("part"), F.col("chosen" if name == "prompt" else name).alias("said"))
+
+    def clean(side: DataFrame) -> DataFrame:
+        filled = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+        return side.filter("pair_id is not null and turn is not null").select("pair_id", "turn", *filled)
+
+    ensure_checkpoint_dir(chosen.sparkSession)
+    chosen, rejected = clean(chosen), clean(rejected)
+    splits = _splits(chosen, rejected).checkpoint()
+    if splits.count() <= BROADCAST_PAIRS:
+        splits = F.broadcast(splits)
     shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
     rows = (
-        turns.join(splits, "pair_id")
-        .select(
-            "pair_id",
-            "turn",
-            F.explode(F.when(shared, F.array(part("prompt"))).otherwise(F.array(part("chosen"), part("rejected")))).alias("p"),
-        )
-        .filter("p.said is not null")
-        .select("pair_id", "p.part", "turn", "p.said.role", "p.said.text")
+        chosen.join(splits, "pair_id")
+        .withColumn("part", F.when(shared, "prompt").otherwise("chosen"))
+        .unionByName(rejected.join(splits, "pair_id").filter(~shared).withColumn("part", F.lit("rejected")))
     )
     rendered = F.concat(_opening(F.col("role")), "text", F.lit(CLOSING))
     learned = (F.col("part") != "prompt") & (F.col("role") == "assistant")

@@ -11,7 +11,7 @@ from commentlab.llm.license_scan import NOTICES, SIMILARITY, scan_licenses
 
 def cosine_match(text):
     """The best notice of any line by plain TF-IDF cosine over all notices."""
-    terms = lambda t: Counter(re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", t.lower()))
+    terms = lambda t: Counter(re.findall(r"[^\W_]+(?:\.[0-9]+)*", t.lower()))
     df = Counter(t for _, n in NOTICES for t in terms(n))
     vector = lambda t: {k: c * (math.log((1 + len(NOTICES)) / (1 + df[k])) + 1) for k, c in terms(t).items()}
     norm = lambda v: math.sqrt(sum(x * x for x in v.values())) or 1

@@ -40,7 +40,7 @@ def test_matches_a_plain_loop(spark):
         "pair_id long, turn long, role string, text string, part int",
     )
     a, b = map(table, sides)
-    got = format_preferences(a.union(a.limit(5)), b).collect()
+    got = format_preferences(a, b).collect()
     assert sorted(map(tuple, got)) == plain(*sides)
 
 
