@@ -40,15 +40,26 @@ def roc_auc(long: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def binned_roc_auc(long: DataFrame, by: Sequence[str], bins: int = 10000) -> DataFrame:
-    """AUC from a score histogram of ``bins`` equal-width bins on [0, 1].
+def binned_roc_auc(long: DataFrame, by: Sequence[str], bits: int = 10) -> DataFrame:
+    """AUC from a score histogram of ``2 ** bits`` bins, whose edges are quantiles of
+    each group's scores, so that scores crowded into a narrow range are told apart.
 
-    Pairs in one bin count half, so hard 0/1 scores come out exact.  Each
-    group has at most ``bins + 1`` histogram rows, so its window is bounded.
+    Pairs in one bin count half.  The smallest score is an edge, so hard 0/1
+    scores come out exact.  A group's histogram has at most ``2 ** bits`` rows,
+    which bounds its window.
     """
     by = list(by)
-    b = F.least(F.floor(F.col("score") * bins), F.lit(bins)).cast("int")
-    hist = long.groupBy(*by, b.alias("bin")).agg(
+    n = 2**bits - 1
+    edges = long.groupBy(*by).agg(
+        F.percentile_approx("score", [k / n for k in range(n)], 10 * n).alias("_edges")
+    )
+    # Binary search for the number of edges below the score.
+    b = F.aggregate(
+        F.array(*[F.lit(2**k) for k in reversed(range(bits))]),
+        F.lit(0),
+        lambda at, step: F.when(F.get("_edges", at + step - 1) < F.col("score"), at + step).otherwise(at),
+    )
+    hist = long.join(edges, by).groupBy(*by, b.alias("bin")).agg(
         F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg")
     )
     w = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

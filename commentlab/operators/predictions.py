@@ -75,14 +75,14 @@ def rejected_scores(scores: DataFrame, labels: Sequence[str] = LABELS) -> DataFr
 
 
 def missing_test_ids(long_scores: DataFrame, test_ids: DataFrame) -> DataFrame:
-    """``(run_id, id)`` for each run with test scores and each test id it lacks.
+    """``(run_id, id)`` for each run and each test id it has no score for.
 
     Each test id carries the set of runs that scored it (bounded by the number
     of runs); the missing runs are the complement, so no runs-by-ids product
     is ever formed.
     """
     test = long_scores.filter(F.col("split") == "test")
-    runs = sorted(r["run_id"] for r in test.select("run_id").distinct().collect())
+    runs = sorted(r["run_id"] for r in long_scores.select("run_id").distinct().collect())
     scored = test.groupBy(ID).agg(F.collect_set("run_id").alias("_runs"))
     all_runs = F.array(*[F.lit(r).cast("long") for r in runs]) if runs else F.array().cast("array<bigint>")
     joined = test_ids.select(ID).distinct().join(scored, ID, "left")

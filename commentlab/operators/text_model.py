@@ -130,11 +130,11 @@ class LinearTextPipeline:
     def save(self, path: str) -> None:
         """Write vocabulary, models and a small description below ``path``."""
         spark = self.vocab.sparkSession
-        self.vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        self.vocab.write.parquet(os.path.join(path, "vocabulary"))
         constant = {l: m.y for l, m in self.models.items() if isinstance(m, md.ConstantClass)}
         for label, model in self.models.items():
             if label not in constant:
-                model.write().overwrite().save(os.path.join(path, "models", label))
+                model.save(os.path.join(path, "models", label))
         meta = {
             "recipe": self.recipe,
             "kind": self.kind,
@@ -142,9 +142,7 @@ class LinearTextPipeline:
             "labels": list(self.models),
             "constant": constant,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(os.path.join(path, "meta"))
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearTextPipeline:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
@@ -12,7 +12,7 @@ from commentlab.operators import enrich
 from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus, corpus_tokens
 from commentlab.plans.feature_jobs import fixed_keyed_rows, fixed_rows
 from commentlab.schema import ID, LABELS, TEXT
-from commentlab.session import job_dir
+from commentlab.session import fresh_dir
 from commentlab.sources.tables import table
 
 
@@ -60,24 +60,48 @@ FROM tokens t LEFT JOIN per_row r USING (split, id)
 """
 
 
+def correct_texts(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(split, id, comment_text)``: each ``text`` as lower-case Treebank tokens, its words corrected."""
+    text = F.lower(tx.normalize_text("text", "spell"))
+    tokens = fixed_keyed_rows(rows.select("split", ID, F.split(text, " ").alias("tokens")))
+    words = tokens.select(F.explode("tokens").alias("token")).filter(F.col("token").rlike(f"^{tx.WORD_TOKEN_PATTERN}$"))
+    corrections = fixed_rows(enrich.spell_correct(words, dictionary))
+    return enrich.apply_corrections(tokens, corrections).select("split", ID, F.array_join("tokens", " ").alias(TEXT))
+
+
+def spell_correct_report(spark: SparkSession, root: str) -> DataFrame:
+    """What correcting the corpus would change: per split and edit distance, the number
+    and share of distinct words and of their occurrences.  A null distance stands for
+    words without a candidate."""
+    words = corpus_tokens(spark, root).select("split", F.explode("tokens").alias("token"))
+    counts = fixed_rows(words.groupBy("split", "token").agg(F.count(F.lit(1)).alias("n")))
+    edits = enrich.spell_correct(counts, table(spark, root, "spelling_counts")).select("token", "edits")
+    report = (
+        counts.join(edits, "token")
+        .groupBy("split", "edits")
+        .agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("occurrences"))
+    )
+    whole = Window.partitionBy("split")
+    return report.select(
+        "*",
+        (F.col("words") / F.sum("words").over(whole)).alias("word_share"),
+        (F.col("occurrences") / F.sum("occurrences").over(whole)).alias("occurrence_share"),
+    )
+
+
 def spelling_sentiment_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite every split with spelling-corrected text and a sentiment column.
 
     Text follows the spelling recipe (ASCII folding, Treebank tokens, lower
-    case); each distinct word is corrected once against ``spelling_counts``
-    and the corrected words are scored against ``polarity_lexicon``.  The
-    result, with the labels of labelled rows, is written per split.
+    case); each distinct word is corrected once against ``spelling_counts``,
+    while punctuation and other tokens stay in place.  The words of the
+    corrected text are scored against ``polarity_lexicon``.  The result, with
+    the labels of labelled rows, is written per split.
     """
-    rows = corpus(spark, root)
-    cleaned = fixed_keyed_rows(
-        rows.select("split", ID, tx.normalize_text("text", "spell").alias("text"))
-    )
-    tokens = cleaned.select("split", ID, tx.word_tokens("text").alias("tokens"))
-    corrections = fixed_rows(
-        enrich.spell_correct(tokens.select(F.explode("tokens").alias("token")), table(spark, root, "spelling_counts"))
+    fixed = fixed_keyed_rows(correct_texts(corpus(spark, root), table(spark, root, "spelling_counts")))
+    polarity = enrich.sentiment_polarity(
+        fixed.select("split", ID, tx.word_tokens(TEXT).alias("tokens")), table(spark, root, "polarity_lexicon")
     )
-    fixed = enrich.apply_corrections(tokens, corrections)
-    polarity = enrich.sentiment_polarity(fixed, table(spark, root, "polarity_lexicon"))
     labels = clean_corpus(spark, root).select(ID, *LABELS)
     out = (
         fixed.join(polarity, ["split", ID])
@@ -85,11 +109,11 @@ def spelling_sentiment_enrichment_job(spark: SparkSession, root: str) -> DataFra
         .select(
             "split",
             ID,
-            F.array_join("tokens", " ").alias(TEXT),
+            TEXT,
             F.col("polarity").alias("tb_sentiment"),
             *LABELS,
         )
     )
-    path = os.path.join(job_dir(spark, "spelling_sentiment_enrichment_job"), "corpus")
-    out.write.mode("overwrite").partitionBy("split").parquet(path)
+    path = os.path.join(fresh_dir(spark, "spelling_sentiment_enrichment_job"), "corpus")
+    out.write.partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("split", ID, TEXT, "tb_sentiment", *LABELS)

@@ -236,7 +236,7 @@ SELECT run_id, id, comment_text, row_accuracy FROM j WHERE row_accuracy < 1
 
 
 def approx_auc_binned(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and label, AUC from a 10,000-bin score histogram."""
+    """Per run and label, AUC from a histogram of about a thousand score quantiles."""
     return mx.binned_roc_auc(dev_cells(spark, root), ["run_id", "label"])
 
 

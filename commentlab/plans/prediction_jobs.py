@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentlab.operators import predictions as pr
 from commentlab.plans.common import CLEAN_CORPUS_CTE, clean_corpus, label_columns
 from commentlab.schema import ID, LABELS
-from commentlab.session import job_dir
+from commentlab.session import fresh_dir
 from commentlab.sources import csv_io
 from commentlab.sources.tables import table
 from commentlab.functions.text import normalize_word_profile
@@ -48,15 +48,15 @@ scores AS (
 def prediction_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Store usable long scores, the quarantine, missing test ids and constant runs."""
     raw = table(spark, root, "model_scores")
-    out = job_dir(spark, "prediction_ingest")
+    out = fresh_dir(spark, "prediction_ingest")
     long = pr.ingest_scores(raw)
-    long.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out, "scores"))
+    long.write.partitionBy("split").parquet(os.path.join(out, "scores"))
     stored = spark.read.parquet(os.path.join(out, "scores"))
-    pr.rejected_scores(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    pr.missing_test_ids(stored, table(spark, root, "test_comments")).write.mode("overwrite").parquet(
+    pr.rejected_scores(raw).write.parquet(os.path.join(out, "quarantine"))
+    pr.missing_test_ids(stored, table(spark, root, "test_comments")).write.parquet(
         os.path.join(out, "missing_test_ids")
     )
-    pr.constant_test_scores(stored).write.mode("overwrite").parquet(os.path.join(out, "constant_scores"))
+    pr.constant_test_scores(stored).write.parquet(os.path.join(out, "constant_scores"))
     return stored.select("run_id", "model", "fold", "split", ID, "label", "score")
 
 
@@ -86,8 +86,8 @@ def align_predictions(spark: SparkSession, root: str) -> DataFrame:
     """
     long = test_scores(spark, root)
     runs = test_runs(long)
-    pr.incomplete_ids(long, runs).write.mode("overwrite").parquet(
-        os.path.join(job_dir(spark, "align_predictions"), "left_out")
+    pr.incomplete_ids(long, runs).write.parquet(
+        os.path.join(fresh_dir(spark, "align_predictions"), "left_out")
     )
     return pr.align_predictions(long, runs)
 
@@ -107,7 +107,7 @@ def wide_scores(spark: SparkSession, root: str) -> DataFrame:
 def write_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Write a CSV folder per run and split (header id plus labels); return the rows."""
     wide = wide_scores(spark, root)
-    csv_io.write_predictions(wide, os.path.join(job_dir(spark, "write_predictions"), "files"))
+    csv_io.write_predictions(wide, os.path.join(fresh_dir(spark, "write_predictions"), "files"))
     return wide.select("run_id", "split", ID, *LABELS)
 
 
@@ -123,7 +123,7 @@ def write_scored_text(spark: SparkSession, root: str) -> DataFrame:
     dev = wide_scores(spark, root).filter(F.col("split") == "dev").drop("split")
     text = clean_corpus(spark, root).select(ID, normalize_word_profile("comment_text").alias("text"))
     rows = dev.join(text, ID).select("run_id", ID, "text", *LABELS)
-    csv_io.write_scored_text(rows, os.path.join(job_dir(spark, "write_scored_text"), "files"))
+    csv_io.write_scored_text(rows, os.path.join(fresh_dir(spark, "write_scored_text"), "files"))
     return rows
 
 

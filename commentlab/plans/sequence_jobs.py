@@ -19,7 +19,7 @@ from commentlab.plans.vocab_jobs import (
     word_vocabulary,
 )
 from commentlab.schema import ID, LABELS, TEXT
-from commentlab.session import job_dir
+from commentlab.session import fresh_dir
 from commentlab.sources.tables import table
 from commentlab.sources.vectors import parse_vector_lines, read_word_vectors
 
@@ -104,13 +104,13 @@ WHERE n.split = 'train' AND n.n_ids > {LONG_LIMIT} AND greatest({", ".join("c."
 
 def word_sequence_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Store padded word sequences per split with their vocabulary; return them."""
-    out = job_dir(spark, "word_sequence_features_job")
+    out = fresh_dir(spark, "word_sequence_features_job")
     vocab_path = os.path.join(out, "vocabulary")
-    word_vocabulary(spark, root).write.mode("overwrite").parquet(vocab_path)
+    word_vocabulary(spark, root).write.parquet(vocab_path)
     stored_vocab = spark.read.parquet(vocab_path)
     padded = seq.pad_sequences(encoded_words(spark, root, stored_vocab), WORD_SEQUENCE_LENGTH)
     seq_path = os.path.join(out, "sequences")
-    padded.write.mode("overwrite").partitionBy("split").parquet(seq_path)
+    padded.write.partitionBy("split").parquet(seq_path)
     return spark.read.parquet(seq_path).select("split", "id", "ids")
 
 
@@ -121,13 +121,13 @@ def char_vocabulary(spark: SparkSession, root: str, text_fn=char_text) -> tuple[
 
 def char_sequence_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Store padded character-id sequences (68-id cap, 2,000 long); return them."""
-    out = job_dir(spark, "char_sequence_features_job")
+    out = fresh_dir(spark, "char_sequence_features_job")
     rows, char_vocab = char_vocabulary(spark, root)
-    char_vocab.write.mode("overwrite").parquet(os.path.join(out, "vocabulary"))
+    char_vocab.write.parquet(os.path.join(out, "vocabulary"))
     stored_vocab = spark.read.parquet(os.path.join(out, "vocabulary"))
     encoded = seq.encode_sequences(rows, stored_vocab, CHAR_NUM_WORDS)
     padded = seq.pad_sequences(encoded, CHAR_SEQUENCE_LENGTH)
-    padded.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out, "sequences"))
+    padded.write.partitionBy("split").parquet(os.path.join(out, "sequences"))
     return spark.read.parquet(os.path.join(out, "sequences")).select("split", "id", "ids")
 
 
@@ -152,11 +152,9 @@ def word_vectors(spark: SparkSession, root: str) -> DataFrame:
 def word_vector_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the vector file, store rejected lines, return one vector per token."""
     lines = table(spark, root, "vector_lines")
-    out = job_dir(spark, "word_vector_ingest")
+    out = fresh_dir(spark, "word_vector_ingest")
     parsed = parse_vector_lines(lines, VECTOR_DIM)
-    parsed.filter(F.col("reason").isNotNull()).select("line_no", "token", "reason").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "quarantine"))
+    parsed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason").write.parquet(os.path.join(out, "quarantine"))
     return read_word_vectors(lines, VECTOR_DIM)
 
 
@@ -184,8 +182,8 @@ def embedding_table(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Store and return the embedding table of the capped word vocabulary."""
-    path = os.path.join(job_dir(spark, "embedding_matrix_job"), "table")
-    embedding_table(spark, root).write.mode("overwrite").parquet(path)
+    path = os.path.join(fresh_dir(spark, "embedding_matrix_job"), "table")
+    embedding_table(spark, root).write.parquet(path)
     return spark.read.parquet(path).select("idx", "token", "pretrained", "vector")
 
 

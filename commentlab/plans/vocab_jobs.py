@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from commentlab.functions import text as tx
 from commentlab.operators import vocab
 from commentlab.plans.common import CORPUS_CTE, corpus, corpus_tokens
-from commentlab.session import job_dir
+from commentlab.session import fresh_dir
 
 # Word vocabulary cap of the neural trainers: ids below this are kept.
 WORD_NUM_WORDS = 156853
@@ -90,15 +90,15 @@ def word_vocabulary_report(spark: SparkSession, root: str) -> DataFrame:
     """
     from commentlab.plans import sequence_jobs
 
-    out = job_dir(spark, "word_vocabulary_report")
+    out = fresh_dir(spark, "word_vocabulary_report")
     vocab_table = word_vocabulary(spark, root)
     report = vocab_table.withColumn("head", F.col("idx") < WORD_NUM_WORDS)
-    report.write.mode("overwrite").parquet(os.path.join(out, "vocabulary"))
+    report.write.parquet(os.path.join(out, "vocabulary"))
     stored = spark.read.parquet(os.path.join(out, "vocabulary"))
-    corpus_summary(spark, root).write.mode("overwrite").json(os.path.join(out, "summary"))
+    corpus_summary(spark, root).write.json(os.path.join(out, "summary"))
     long_rows = sequence_jobs.long_documents_from(spark, root, stored)
-    long_rows.write.mode("overwrite").parquet(os.path.join(out, "long_documents"))
-    sequence_jobs.long_flagged_from(spark, root, long_rows).write.mode("overwrite").parquet(
+    long_rows.write.parquet(os.path.join(out, "long_documents"))
+    sequence_jobs.long_flagged_from(spark, root, long_rows).write.parquet(
         os.path.join(out, "long_flagged_documents")
     )
     return stored.select("token", "n", "idx", "head")
@@ -170,7 +170,7 @@ def char_vocabulary_report(spark: SparkSession, root: str) -> DataFrame:
     Returns ``(token, n, idx, head, repeated)``; ``repeated`` marks n >= 2.  Stores
     the comments over 1,000 characters with their length.
     """
-    out = job_dir(spark, "char_vocabulary_report")
+    out = fresh_dir(spark, "char_vocabulary_report")
     rows = corpus(spark, root).select("split", "id", char_text("text").alias("text"))
     chars = rows.select("split", "id", tx.char_tokens("text").alias("tokens"))
     table_ = vocab.vocabulary_index(vocab.token_counts(chars)).select(
@@ -183,5 +183,5 @@ def char_vocabulary_report(spark: SparkSession, root: str) -> DataFrame:
     long_rows = rows.select("split", "id", F.length("text").alias("n_chars")).filter(
         F.col("n_chars") > LONG_CHAR_LIMIT
     )
-    long_rows.write.mode("overwrite").parquet(os.path.join(out, "long_documents"))
+    long_rows.write.parquet(os.path.join(out, "long_documents"))
     return table_

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -44,11 +45,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for one job's outputs; a rerun overwrites it."""
-    return os.path.join(shared_dir(spark), "commentlab", name)
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A folder no earlier run has used, for one-off outputs such as a stream sink."""
+    """A folder no earlier run has used, so results of earlier runs stay readable."""
     return os.path.join(shared_dir(spark), "commentlab", name, uuid.uuid4().hex)
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job that resumes keeps its state about one source.
+
+    The state belongs to the source's files as they are: once one of them has
+    another length or modification time, the job starts afresh.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    version = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return os.path.join(shared_dir(spark), "commentlab", name, f"source={version}")

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlab.operators import enrich
+from commentlab.plans import enrich_jobs
+from commentlab.plans.common import corpus_tokens
+from datasets import data_root
 
 DICTIONARY = [
     ("the", 10), ("ten", 2), ("then", 4), ("them", 4), ("than", 3), ("spelling", 5),
@@ -101,3 +104,28 @@ def test_corrections_keep_order(spark):
     fixes = spark.createDataFrame([("teh", "the")], "token string, correction string")
     got = {r["id"]: r["tokens"] for r in enrich.apply_corrections(rows, fixes).collect()}
     assert got == {"1": ["the", "word", "the"], "2": []}
+
+
+def test_corrected_text_keeps_its_punctuation(spark):
+    rows = spark.createDataFrame([("test", "1", "Teh word, (teh world)!"), ("test", "2", "")], "split string, id string, text string")
+    dictionary = spark.createDataFrame(DICTIONARY, "word string, freq long")
+    got = {r["id"]: r["comment_text"] for r in enrich_jobs.correct_texts(rows, dictionary).collect()}
+    assert got == {"1": "the word , ( the world ) !", "2": ""}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_correction_report_adds_up(spark, scale):
+    root = data_root(scale)
+    edits = {r["token"]: r["edits"] for r in enrich_jobs.spell_correct(spark, root).collect()}
+    words = {}
+    for row in corpus_tokens(spark, root).collect():
+        for token in row["tokens"]:
+            counts = words.setdefault((row["split"], edits[token]), {})
+            counts[token] = counts.get(token, 0) + 1
+    report = enrich_jobs.spell_correct_report(spark, root).collect()
+    assert {(r["split"], r["edits"]): (r["words"], r["occurrences"]) for r in report} == {
+        key: (len(counts), sum(counts.values())) for key, counts in words.items()
+    }
+    for split in {r["split"] for r in report}:
+        assert sum(r["word_share"] for r in report if r["split"] == split) == pytest.approx(1)
+        assert sum(r["occurrence_share"] for r in report if r["split"] == split) == pytest.approx(1)

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from commentlab.operators import ensemble, metrics, predictions
 from commentlab.plans import metric_jobs, vocab_jobs
 from commentlab.plans.common import CORPUS_CTE
 from datasets import data_root
@@ -79,3 +80,27 @@ def test_score_quantiles_rank_bounds(spark, scale):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.001 * n <= target <= hi + 0.001 * n
+
+
+def test_binned_auc_tells_crowded_scores_apart(spark):
+    rows = spark.range(20_000).selectExpr("1 as g", "id * 1e-9 as score", "cast(id >= 10000 as int) as y")
+    assert metrics.binned_roc_auc(rows, ["g"]).first()["auc"] == pytest.approx(1, abs=0.001)
+
+
+def test_correlation_of_scores_that_vary_little(spark):
+    small = [0.0, 1e-7, 2e-7, 3e-7]
+    rows = [("toxic", run, str(i), 0.9 + sign * x) for run, sign in ((1, 1), (2, -1), (3, 0)) for i, x in enumerate(small)]
+    scores = spark.createDataFrame(rows, "label string, run_id long, id string, score double")
+    pairs = ensemble.pair_correlations(ensemble.pairwise_moments(scores, "run_id", [1, 2, 3]), [1, 2, 3]).collect()
+    got = {(r["run_a"], r["run_b"]): r["corr"] for r in pairs}
+    assert got[1, 2] == pytest.approx(-1, abs=1e-6)
+    assert got[1, 3] is None and got[2, 3] is None
+
+
+def test_runs_without_test_rows_lack_every_test_id(spark):
+    scores = spark.createDataFrame(
+        [(1, "test", "a"), (2, "dev", "x")], "run_id long, split string, id string"
+    )
+    ids = spark.createDataFrame([("a",), ("b",)], "id string")
+    got = {(r["run_id"], r["id"]) for r in predictions.missing_test_ids(scores, ids).collect()}
+    assert got == {(1, "b"), (2, "a"), (2, "b")}

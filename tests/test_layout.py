@@ -5,14 +5,13 @@ from __future__ import annotations
 import os
 
 from commentlab.plans import corpus_jobs, sequence_jobs
-from commentlab.session import job_dir
+from commentlab.sources.vectors import parse_vector_lines
 from datasets import data_root
 
 
 def test_folds_are_stored_one_folder_per_fold(spark):
     rows = corpus_jobs.fold_split_job(spark, data_root("sf0.001"))
-    folder = os.path.join(job_dir(spark, "fold_split_job"), "folds").replace("file:", "")
-    stored = sorted(d for d in os.listdir(folder) if d.startswith("fold="))
+    stored = sorted({os.path.basename(os.path.dirname(f)) for f in rows.inputFiles()})
     assert stored == sorted(f"fold={k}" for k in range(1, 11))
     sizes = sorted(r["count"] for r in rows.groupBy("fold").count().collect())
     assert sizes[-1] - sizes[0] <= 1
@@ -20,11 +19,23 @@ def test_folds_are_stored_one_folder_per_fold(spark):
 
 def test_word_sequences_are_stored_per_split_with_their_vocabulary(spark):
     rows = sequence_jobs.word_sequence_features_job(spark, data_root("sf0.001"))
-    folder = job_dir(spark, "word_sequence_features_job").replace("file:", "")
-    assert sorted(d for d in os.listdir(os.path.join(folder, "sequences")) if d.startswith("split=")) == [
-        "split=test",
-        "split=train",
-    ]
-    vocab = spark.read.parquet(os.path.join(folder, "vocabulary"))
+    folders = sorted({os.path.dirname(f) for f in rows.inputFiles()})
+    assert [os.path.basename(f) for f in folders] == ["split=test", "split=train"]
+    vocab = spark.read.parquet(os.path.join(os.path.dirname(os.path.dirname(folders[0])), "vocabulary"))
     assert set(vocab.columns) >= {"token", "n", "idx"}
     assert {len(r["ids"]) for r in rows.collect()} == {sequence_jobs.WORD_SEQUENCE_LENGTH}
+
+
+def test_results_of_two_data_folders_can_be_read_side_by_side(spark):
+    first = corpus_jobs.labelled_corpus_ingest(spark, data_root("sf0.001"))
+    n = first.count()
+    second = corpus_jobs.labelled_corpus_ingest(spark, data_root("odd"))
+    assert second.count() != n
+    assert first.count() == n
+
+
+def test_rejected_vector_lines_are_stored_whole(spark):
+    # Made up for the test: a header, a good line and one that was cut short.
+    lines = spark.createDataFrame([(1, "2 2"), (2, "a 0.1 0.2"), (3, "b 0.1")], "line_no long, line string")
+    bad = parse_vector_lines(lines, 2).filter("reason is not null").collect()
+    assert [(r["line_no"], r["line"]) for r in bad] == [(3, "b 0.1")]
