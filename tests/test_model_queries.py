@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +69,16 @@ def test_logistic_job_leaves_english_stop_words_out(spark, sf0001):
     wide = model_jobs.lr_tfidf_job(spark, sf0001).toPandas()
     scores = wide[list(LABELS)].to_numpy(dtype=float)
     assert len(wide) and np.isfinite(scores).all() and ((0 <= scores) & (scores <= 1)).all()
+
+
+def test_saved_model_scores_the_same_after_comments_were_added(spark, sf0001):
+    fewer = tempfile.mkdtemp(prefix="fewer-")
+    for name in ("train_comments", "test_comments", "vector_lines"):
+        rows = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        pq.write_table(rows[: len(rows) // 2] if name == "train_comments" else rows, os.path.join(fewer, f"{name}.parquet"))
+    model = os.path.join(tempfile.mkdtemp(prefix="model-"), "model")
+    embedding_jobs.train_sequence_model(spark, fewer, model)
+    before, after = (
+        {r["id"]: r for r in embedding_jobs.score_with_saved_model(spark, root, model).collect()} for root in (fewer, sf0001)
+    )
+    assert len(before) > 0 and before == after
