@@ -11,7 +11,7 @@ The shrunk rate replaces the global one as prior odds of each document.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -25,8 +25,10 @@ from commentlab.sources.tables import table
 SAMPLE_ROWS = 20_000
 #: Groups up to this number travel to every task; more are joined by shuffle.
 BROADCAST_GROUPS = 1_000_000
-#: Tokens a model may weigh: those in most of the sample's documents, and in five at least.
+#: Tokens a model may weigh: those in most of the sample's documents.
 VOCABULARY = 1 << 15
+#: Documents that must have a token for it to count, and labelled documents needed at all.
+LEAST_ROWS = 5
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SYMBOLS = "!#$%&*+/<=>@\\^_{|}~"
 _EDGE = 0.001
@@ -39,7 +41,8 @@ def _share(text: Column, letters: str) -> Column:
 
 def text_tokens(text: Column) -> Column:
     """The lower-case words of a text, and tokens that describe its shape: shares
-    of capitals, of symbols and of distinct words, and its length."""
+    of capitals, of symbols and of distinct words, and its length.  Every text has
+    the token ``#text``, so no vocabulary is empty."""
     text = F.coalesce(text, F.lit(""))
     words = F.split(F.lower(text), r"[^\p{L}]+")
     distinct = F.floor(10 * F.size(F.array_distinct(words)) / F.size(words))
@@ -47,6 +50,7 @@ def text_tokens(text: Column) -> Column:
     return F.concat(
         words,
         F.array(
+            F.lit("#text"),
             F.concat(F.lit("#upper "), _share(text, _UPPER)),
             F.concat(F.lit("#symbol "), _share(text, _SYMBOLS)),
             F.concat(F.lit("#distinct "), distinct, F.lit(" "), F.least(length, F.lit(6))),
@@ -55,27 +59,35 @@ def text_tokens(text: Column) -> Column:
     )
 
 
-def fit_evidence(labelled: DataFrame, labels: list[str], text_col: str = "text") -> dict[str, PipelineModel]:
-    """One sparse logistic model per 0/1 column of ``labels``.  Rows whose label is
-    null are left out; a label of one class gives a constant model."""
-    models = {}
+def fit_evidence(labelled: DataFrame, labels: list[str], text_col: str = "text") -> PipelineModel:
+    """A vocabulary and, for each 0/1 column of ``labels``, a sparse logistic model over
+    it that adds column ``p_<label>``.  A label of one class gives a constant model."""
     tokens = labelled.select(*labels, text_tokens(F.col(text_col)).alias("tokens")).coalesce(8).checkpoint()
-    words = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, minDF=5, binary=True)
-    for label in labels:
-        fit = LogisticRegression(labelCol=label, regParam=0.0005, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-        models[label] = Pipeline(stages=[words, fit]).fit(tokens.filter(F.col(label).isNotNull()))
-    return models
-
-
-def score_evidence(docs: DataFrame, models: dict[str, PipelineModel], text_col: str = "text") -> DataFrame:
+    words = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, minDF=LEAST_ROWS, binary=True)
+    vocabulary = words.fit(tokens)
+    features = vocabulary.transform(tokens).drop("tokens").persist()
+    models = [
+        LogisticRegression(
+            labelCol=label,
+            probabilityCol=f"p_{label}",
+            rawPredictionCol=f"raw_{label}",
+            predictionCol=f"is_{label}",
+            regParam=0.0005,
+            elasticNetParam=1.0,
+            maxIter=60,
+            tol=1e-5,
+        ).fit(features)
+        for label in labels
+    ]
+    features.unpersist()
+    return PipelineModel([vocabulary, *models])
+
+
+def score_evidence(docs: DataFrame, model: PipelineModel, labels: list[str], text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with the probability of each label by the text alone."""
-    scored = docs.withColumn("tokens", text_tokens(F.col(text_col))).drop(text_col)
-    for label, model in models.items():
-        scored = model.stages[0].transform(scored)
-        scored = model.stages[1].transform(scored).withColumn(
-            label, vector_to_array("probability")[1]
-        ).drop("features", "rawPrediction", "probability", "prediction")
-    return scored.drop("tokens")
+    kept = [c for c in docs.columns if c != text_col]
+    scored = model.transform(docs.select(*kept, text_tokens(F.col(text_col)).alias("tokens")))
+    return scored.select(*kept, *[vector_to_array(f"p_{c}")[1].alias(c) for c in labels])
 
 
 def _odds(p: Column) -> Column:
@@ -139,18 +151,19 @@ def classify_documents(
     ``labelled`` holds ``id_col`` and the 0/1 columns ``quality`` and ``toxic``; up
     to ``SAMPLE_ROWS`` of its rows, by hash of the id, are used to fit the text
     models.  A document is kept if it is more likely good than not and more
-    likely clean than toxic.  A null text counts as empty.  Without labelled
-    documents every probability is null and every document is kept.
+    likely clean than toxic.  A null text counts as empty, and labelled rows with
+    a null are left out.  With fewer than ``LEAST_ROWS`` labelled documents every
+    probability is null and every document is kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = ["quality", "toxic"]
-    sample = labelled.select(id_col, *labels).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_ROWS)
+    sample = labelled.select(id_col, *labels).dropna().orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_ROWS)
     texts = docs.select(id_col, "text").join(F.broadcast(sample), id_col)
     plain = docs.select(id_col, F.col(site).alias("_at_site"), F.col(path).alias("_at_path"), "text")
-    if texts.isEmpty():
+    if texts.limit(LEAST_ROWS).count() < LEAST_ROWS:
         nothing = F.lit(None).cast("double")
         return docs.select(id_col, nothing.alias("quality"), nothing.alias("toxic"), F.lit(True).alias("keep"))
-    evidence = score_evidence(plain, fit_evidence(texts, labels)).checkpoint()
+    evidence = score_evidence(plain, fit_evidence(texts, labels), labels).checkpoint()
     return site_posteriors(evidence, labels, "_at_site", "_at_path").select(
         id_col, *labels, ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("keep")
     )
