@@ -173,6 +173,51 @@ FROM good GROUP BY token
 """
 
 
+def vector_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per split, how many distinct words and word occurrences have a vector.
+
+    Stores the words without one, with their counts, most frequent first.
+    """
+    words = corpus_tokens(spark, root).select("split", F.explode("tokens").alias("token"))
+    counts = words.groupBy("split", "token").agg(F.count(F.lit(1)).alias("n"))
+    known = word_vectors(spark, root).select("token", F.lit(True).alias("known"))
+    path = fresh_dir(spark, "vector_coverage_report")
+    counts.join(known, "token", "left").select("split", "token", "n", F.col("known").isNotNull().alias("covered")).write.parquet(
+        os.path.join(path, "words")
+    )
+    stored = spark.read.parquet(os.path.join(path, "words"))
+    stored.filter("not covered").select("split", "token", "n").orderBy(F.desc("n"), "token", "split").write.parquet(
+        os.path.join(path, "uncovered")
+    )
+    totals = stored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("words"),
+        F.count_if("covered").alias("covered_words"),
+        F.sum("n").alias("occurrences"),
+        F.sum(F.when(F.col("covered"), F.col("n")).otherwise(0)).alias("covered_occurrences"),
+    )
+    return totals.withColumns(
+        {
+            "word_share": F.col("covered_words") / F.col("words"),
+            "occurrence_share": F.col("covered_occurrences") / F.col("occurrences"),
+        }
+    )
+
+
+VECTOR_COVERAGE_REPORT_SQL = f"""
+WITH {CORPUS_CTE},
+vectors AS (SELECT token FROM ({WORD_VECTOR_INGEST_SQL})),
+counts AS (
+    SELECT split, token, count(*) AS n, token IN (SELECT token FROM vectors) AS covered
+    FROM (SELECT split, unnest(tokens) AS token FROM tokens) GROUP BY split, token
+)
+SELECT split, count(*) AS words, count(*) FILTER (WHERE covered) AS covered_words,
+       CAST(sum(n) AS BIGINT) AS occurrences, CAST(coalesce(sum(n) FILTER (WHERE covered), 0) AS BIGINT) AS covered_occurrences,
+       count(*) FILTER (WHERE covered) / count(*) AS word_share,
+       coalesce(sum(n) FILTER (WHERE covered), 0) / sum(n) AS occurrence_share
+FROM counts GROUP BY split
+"""
+
+
 def embedding_table(spark: SparkSession, root: str) -> DataFrame:
     vocab_table = word_vocabulary(spark, root)
     return seq.embedding_table(
