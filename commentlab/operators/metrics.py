@@ -40,6 +40,42 @@ def roc_auc(long: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def best_f1_cuts(long: DataFrame, by: Sequence[str], usual: float = 0.5) -> DataFrame:
+    """``(*by, positives, cut, best_f1, half_f1)``: the score from which on to predict 1.
+
+    ``cut`` gives the best F1 of all scores in the group, the highest one on a
+    tie, and is null without positives.  ``half_f1`` is the F1 of predicting 1
+    above ``usual``.  An undefined F1 is 0.
+    """
+    by = list(by)
+    per_score = long.groupBy(*by, "score").agg(F.sum("y").cast("long").alias("pos"), F.count(F.lit(1)).alias("n"))
+    scanned = grouped_prefix_sums(per_score, by, ["score"], ["pos", "n"])
+    above = F.col("score") > usual
+    totals = per_score.groupBy(*by).agg(
+        F.sum("pos").alias("positives"),
+        F.sum("n").alias("_rows"),
+        F.coalesce(F.sum(F.when(above, F.col("pos"))), F.lit(0)).alias("_hits"),
+        F.coalesce(F.sum(F.when(above, F.col("n"))), F.lit(0)).alias("_predicted"),
+    )
+
+    def f1(hits, predicted):
+        return F.coalesce(F.try_divide(2.0 * hits, predicted + F.col("positives")), F.lit(0.0))
+
+    at_score = f1(F.col("positives") - F.col("before_pos"), F.col("_rows") - F.col("before_n"))
+    best = (
+        scanned.join(totals, by)
+        .groupBy(*by)
+        .agg(F.max(F.when(F.col("positives") > 0, F.struct(at_score.alias("f1"), "score"))).alias("_best"))
+    )
+    return totals.join(best, by).select(
+        *by,
+        "positives",
+        F.col("_best.score").alias("cut"),
+        F.col("_best.f1").alias("best_f1"),
+        f1(F.col("_hits"), F.col("_predicted")).alias("half_f1"),
+    )
+
+
 def binned_roc_auc(long: DataFrame, by: Sequence[str], bits: int = 10) -> DataFrame:
     """AUC from a score histogram of ``2 ** bits`` bins, whose edges are quantiles of
     each group's scores, so that scores crowded into a narrow range are told apart.

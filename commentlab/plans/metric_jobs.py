@@ -67,6 +67,33 @@ SELECT run_id, label, CAST(positives AS BIGINT), CAST(negatives AS BIGINT), auc
 """
 
 
+def label_cut_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and label, the score cut with the best F1 on the dev comments of all
+    its runs, since the usual 0.5 misses rare labels."""
+    return mx.best_f1_cuts(dev_cells(spark, root), ["model", "label"], CUT)
+
+
+LABEL_CUT_SELECTION_SQL = f"""
+WITH {DEV_CTE},
+per_score AS (SELECT model, label, score, sum(y) AS pos, count(*) AS n FROM dev GROUP BY model, label, score),
+from_score AS (
+    SELECT model, label, score, sum(pos) OVER down AS hits, sum(n) OVER down AS predicted,
+           sum(pos) OVER (PARTITION BY model, label) AS positives
+    FROM per_score WINDOW down AS (PARTITION BY model, label ORDER BY score DESC)
+),
+best AS (
+    SELECT model, label, score AS cut, 2 * hits / (predicted + positives) AS best_f1 FROM from_score WHERE positives > 0
+    QUALIFY row_number() OVER (PARTITION BY model, label ORDER BY 2 * hits / (predicted + positives) DESC, score DESC) = 1
+),
+half AS (
+    SELECT model, label, CAST(sum(y) AS BIGINT) AS positives,
+           CASE WHEN sum(y) + sum(pred) = 0 THEN 0.0 ELSE 2 * sum(y * pred) / (sum(y) + sum(pred)) END AS half_f1
+    FROM dev GROUP BY model, label
+)
+SELECT model, label, positives, cut, best_f1, half_f1 FROM half LEFT JOIN best USING (model, label)
+"""
+
+
 def macro_auc(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold macro AUC per model, pooling the dev rows of all its runs."""
     cells = dev_cells(spark, root)
