@@ -1,10 +1,11 @@
 """Licences of files, from their own text or from the directories above them.
 
 Every line of a file is compared with known licence notices by the cosine of
-their TF-IDF vectors.  A line can only be similar enough if it shares one of a
-notice's telling terms, so lines without any are passed over before their
-weights are worked out.  A file's own notice counts first; a file without one inherits the
-licence of the nearest directory above it that has a licence file.
+their TF-IDF vectors.  A line can only be similar enough if the terms it shares
+with a notice make up enough of that notice's vector, so other lines are passed
+over before their weights are worked out.  A file's own notice counts first; a
+file without one inherits the licence of the nearest directory above it that has
+a licence file.
 """
 
 from __future__ import annotations
@@ -13,16 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Least cosine of a line and a notice.
-SIMILARITY = 0.75
+SIMILARITY = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.\-_].*)?$"
 
-#: English words that say little about a licence: they are looked for last.
-COMMON_WORDS = frozenset("a and any are as at be by for from in is it may not of on or that the this to under use was with you your".split())
-
 #: SPDX identifiers with the notices that name them in files.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -68,22 +66,30 @@ def _vectors(notices: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return _weigh(counts, idf, unseen, ["license", "notice"]), idf, unseen
 
 
-def _telling_terms(vectors: DataFrame, similarity: float) -> list[str]:
-    """Terms of which a line must have one: without them, what is left of each
-    notice's vector is too short for the cosine to reach ``similarity``.  Any order
-    of terms gives such a list; common words come last, so few lines pass."""
+def _may_match(terms: Column, vectors: DataFrame, similarity: float) -> Column:
+    """Whether the terms can reach ``similarity`` with any notice.
+
+    A cosine is at most the length of what the notice's unit vector keeps on the
+    shared terms, so no match fails this.
+    """
     notices: dict = {}
     for row in vectors.collect():
-        notices.setdefault(row["notice"], []).append((row["weight"], row["term"]))
-    telling = set()
-    for terms in notices.values():
-        rest = 1.0
-        for weight, term in sorted(terms, key=lambda t: (t[1] in COMMON_WORDS, -t[0])):
-            if rest < similarity**2 - 1e-9:
-                break
-            telling.add(term)
-            rest -= weight**2
-    return sorted(telling)
+        notices.setdefault(row["notice"], {})[row["term"]] = row["weight"] ** 2
+    if not notices:
+        return F.lit(False)
+    known = F.array(*[F.lit(t) for t in sorted(set().union(*notices.values()))])
+    squares = F.array(
+        *[F.array(*[F.struct(F.lit(t).alias("term"), F.lit(w).alias("square")) for t, w in n.items()]) for n in notices.values()]
+    )
+    enough = lambda shared: F.exists(
+        squares,
+        lambda notice: F.aggregate(
+            notice, F.lit(0.0), lambda total, t: total + F.when(F.array_contains(shared, t["term"]), t["square"]).otherwise(0.0)
+        )
+        >= similarity**2 - 1e-9,
+    )
+    # The shared terms are worked out once per text, as the element of an array.
+    return F.exists(F.array(F.array_intersect(terms, known)), lambda shared: (F.size(shared) > 0) & enough(shared))
 
 
 def _ancestors(directory: Column) -> Column:
@@ -109,7 +115,6 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, similarity
         notices = files.sparkSession.createDataFrame(NOTICES, "license string, text string")
     notices = notices.withColumn("notice", F.xxhash64("license", "text"))
     vectors, idf, unseen = _vectors(notices)
-    telling = F.array(*[F.lit(t) for t in _telling_terms(vectors, similarity)]).cast("array<string>")
     path = F.coalesce("path", F.lit(""))
     name = F.substring_index(path, "/", -1)
     places = files.select(
@@ -119,7 +124,7 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, similarity
         name.rlike(LICENCE_FILE).alias("is_licence"),
     )
     lines = files.select(
-        F.col("id"), F.explode(F.filter(F.split("text", "\n"), lambda l: F.arrays_overlap(_terms(l), telling))).alias("line")
+        F.col("id"), F.explode(F.filter(F.split("text", "\n"), lambda l: _may_match(_terms(l), vectors, similarity))).alias("line")
     ).distinct()
     counts = (
         lines.select("id", F.xxhash64("line").alias("line"), F.explode(_terms(F.col("line"))).alias("term"))

@@ -36,6 +36,16 @@ def test_own_notices_match_plain_cosine(spark):
     assert got == {i: cosine_match(t) for i, t in enumerate(texts)}
 
 
+def test_common_one_line_headers_are_found(spark):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    bsd = [
+        "# Redistribution and use in source and binary forms, with or without",
+        "# modification, are permitted provided that the following conditions are met:",
+    ]
+    files = spark.createDataFrame([(i, f"{i}.py", t) for i, t in enumerate([apache, *bsd])], "id long, path string, text string")
+    assert {r.id: r.license for r in scan_licenses(files).collect()} == {0: "Apache-2.0", 1: "BSD-3-Clause", 2: "BSD-3-Clause"}
+
+
 def test_nearest_directory_counts(spark):
     mit, gpl, apache = NOTICES[13][1], NOTICES[10][1], NOTICES[0][1]
     rows = [
