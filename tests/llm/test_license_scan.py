@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 
-from commentlab.llm.license_scan import NOTICES, SIMILARITY, scan_licenses
+from commentlab.llm.license_scan import NOTICES, SIMILARITY, licence_texts, scan_licenses
 
 
 def cosine_match(text):
@@ -60,5 +60,35 @@ def test_nearest_directory_counts(spark):
     }
 
 
+def test_wrapped_headers_tags_and_licence_texts(spark):
+    # Made-up source files with common headers, wrapped as editors wrap them.
+    gpl = """# frob: a tool
+# Copyright (C) 2020 A. Person
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+import os
+"""
+    lesser = gpl.replace("GNU General", "GNU Lesser General").replace("version 2 of", "version 3 of").replace("#", " *")
+    rows = [("GPL-2.0", "a.py", gpl), ("LGPL-3.0", "a.c", "/*\n" + lesser.replace("import os", " */\nint x;"))]
+    rows += [("MIT", "b.c", "/* SPDX-License-Identifier: MIT */\nint x;"), ("Zlib OR MIT", "c.c", "// SPDX-License-Identifier: Zlib OR MIT\n")]
+    rows += [(name, f"{i}/LICENSE", text) for i, (name, text) in enumerate(licence_texts())]
+    # Licence files without their titles, and a long comment.
+    rows += [(name, f"{i}/COPYING", text[len(text) // 8 :]) for i, (name, text) in enumerate(licence_texts()) if name in ("GPL-2.0", "MPL-2.0")]
+    rows += [(None, "long.py", "# the work of a program\n" * 50_000)]
+    files = spark.createDataFrame([(i, p, t) for i, (_, p, t) in enumerate(rows)], "id long, path string, text string")
+    got = {r.id: r.license for r in scan_licenses(files).collect()}
+    assert got == {i: name for i, (name, _, _) in enumerate(rows)}
+
+
+def test_unknown_licence_file_stops_inheritance(spark):
+    rows = [(1, "LICENSE", NOTICES[13][1]), (2, "a/LICENSE", "All rights are ours."), (3, "a/b/f.py", "x"), (4, "c/f.py", "x")]
+    files = spark.createDataFrame(rows, "id long, path string, text string")
+    got = {r.id: (r.license, r.origin) for r in scan_licenses(files).collect()}
+    assert got == {1: ("MIT", "own"), 2: (None, None), 3: (None, None), 4: ("MIT", "inherited")}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "id long, path string, text string")).collect() == []
