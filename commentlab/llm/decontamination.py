@@ -2,7 +2,8 @@
 
 Texts are brought into a canonical form: numbers, units and names (capitalised
 words) become typed placeholders, other words are lower-cased and lose their
-punctuation.  Every window of eight such tokens of a document is looked up among
+punctuation.  In a second form names are plain words too, so copies in other
+letter case have the same form.  Every window of eight such tokens of a document is looked up among
 the windows of the benchmark by hash.  Windows that lie on the same diagonal of
 a document and an item are one finding.  It stands if it covers enough of the
 item and if the placeholders agree: the same value in the item is always the
@@ -53,7 +54,10 @@ _WINDOWS = "id long, hash long, start int, size int, tokens int, slots array<str
 
 class _Canonical(dict):
     """Word to the hash of its canonical form, with its kind in the last two bits,
-    worked out once per distinct word."""
+    worked out once per distinct word.  Without ``names``, names are plain words."""
+
+    def __init__(self, names: bool):
+        self.names = names
 
     def __missing__(self, word: str) -> int:
         if len(self) > _CACHED_WORDS:
@@ -67,7 +71,7 @@ class _Canonical(dict):
             form, kind = "<quantity>", _SLOT
         elif core.lower() in UNITS:
             form, kind = "<unit>", _SLOT
-        elif core[0].isupper() and not core.isupper():
+        elif self.names and core[0].isupper() and not core.isupper():
             form, kind = "<name>", _SLOT
         else:
             form, kind = core.lower(), _WORD
@@ -103,7 +107,7 @@ def _windows(ids: list, texts: list, canonical: _Canonical, sizes: list[int], wa
             good &= (lengths[of[: len(rolled)]] == size) | (size == WINDOW)
         for k in np.flatnonzero(good).tolist():
             doc = int(of[k])
-            values = [words[doc][i - first[doc]].strip(_EDGES) for i, s in zip(at[k : k + size].tolist(), slot[k : k + size]) if s]
+            values = [words[doc][i - first[doc]].strip(_EDGES).lower() for i, s in zip(at[k : k + size].tolist(), slot[k : k + size]) if s]
             for name, value in zip(rows, (ids[doc], int(rolled[k].view(np.int64)), int(place[k]), size, int(lengths[doc]), values)):
                 rows[name].append(value)
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
@@ -111,14 +115,15 @@ def _windows(ids: list, texts: list, canonical: _Canonical, sizes: list[int], wa
 
 
 def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFrame:
-    """Windows of rows ``id, text``, all of them or those whose hashes the broadcast ``wanted`` holds."""
+    """Windows of rows ``id, text`` in both forms, all of them or those whose hashes the broadcast ``wanted`` holds."""
 
     def run(batches):
-        canonical = _Canonical()
+        forms = _Canonical(names=True), _Canonical(names=False)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 ids, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
-                yield _windows(ids, texts, canonical, sizes, wanted and wanted.value)
+                for canonical in forms:
+                    yield _windows(ids, texts, canonical, sizes, wanted and wanted.value)
 
     return texts.select("id", "text").mapInArrow(run, _WINDOWS)
 

@@ -27,6 +27,14 @@ def test_changed_values_are_found_if_they_agree(spark):
     assert all(v.covered == 1 for v in got.values())
 
 
+def test_copies_in_other_letter_case_are_found(spark):
+    item = "The river Elbe flows past Dresden. The bridge there is 12 km from Pirna. Which Town does The Ferry reach first?"
+    got = found(spark, [item, item.upper(), item.lower(), item.upper().replace("12", "15")], [item])
+    assert {k: (v.covered, v.changed) for k, v in got.items()} == {
+        (0, 0): (1, False), (1, 0): (1, False), (2, 0): (1, False), (3, 0): (1, True),
+    }
+
+
 def test_every_verbatim_item_is_found_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 7)
     rng = random.Random(3)
