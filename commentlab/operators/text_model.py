@@ -14,7 +14,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,50 +107,27 @@ class LinearTextPipeline:
 
     def margins_of_features(self, feats: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
         """Long ``(*key, label, margin, probability, pred)`` from ``(*key, features)``."""
-        key = list(key)
-        parts = []
-        for label, model in self.models.items():
-            scored = model.transform(feats)
-            margin = vector_to_array("rawPrediction")[1]
-            parts.append(
-                scored.select(
-                    *key,
-                    F.lit(label).alias("label"),
-                    margin.alias("margin"),
-                    (1.0 / (1.0 + F.exp(-margin))).alias("probability"),
-                    (margin > 0).cast("int").alias("pred"),
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return (
+            md.margins(self.models, feats, key)
+            .withColumn("probability", 1.0 / (1.0 + F.exp(-F.col("margin"))))
+            .select(*key, "label", "margin", "probability", "pred")
+        )
 
     def save(self, path: str) -> None:
         """Write vocabulary, models and a small description below ``path``."""
         spark = self.vocab.sparkSession
         self.vocab.write.parquet(os.path.join(path, "vocabulary"))
-        constant = {l: m.y for l, m in self.models.items() if isinstance(m, md.ConstantClass)}
-        for label, model in self.models.items():
-            if label not in constant:
-                model.save(os.path.join(path, "models", label))
+        md.save_models(spark, self.models, os.path.join(path, "models"))
         meta = {
             "recipe": self.recipe,
             "kind": self.kind,
             "width": self.width,
-            "labels": list(self.models),
-            "constant": constant,
         }
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearTextPipeline:
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
-        model_cls = _MODEL_CLASSES[meta["kind"]]
-        constant = meta.get("constant", {})
-        models = {
-            l: md.ConstantClass(constant[l]) if l in constant else model_cls.load(os.path.join(path, "models", l))
-            for l in meta["labels"]
-        }
+        models = md.load_models(spark, _MODEL_CLASSES[meta["kind"]], os.path.join(path, "models"))
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
         return cls(meta["recipe"], meta["kind"], vocab, int(meta["width"]), models)
