@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ from commentlab.sources.tables import table
 #: The split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Longer runs of white space are cut out of a text first: the pattern, which looks ahead
+#: of each, would run out of stack.
+LONG_BLANKS = 100_000
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,8 +41,29 @@ def default_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _encoding(ranks: dict[bytes, int], pattern: str = PATTERN) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def _encoder(ranks: dict[bytes, int]):
+    """A function from a text to its packed ids."""
+    pieces = _encoding(ranks)
+    whole = _encoding(ranks, r"(?s).+")
+    long_run = re.compile(f"{_BLANK}{{{LONG_BLANKS},}}")
+    pack = lambda encoding, text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() if text else b""
+
+    def encode(text: str | None) -> bytes:
+        if not text or len(text) < LONG_BLANKS:
+            return pack(pieces, text)
+        parts, at = [], 0
+        for run in long_run.finditer(text):
+            # Such a run is one piece, but for its last character if anything follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [pack(pieces, text[at : run.start()]), pack(whole, text[run.start() : end])]
+            at = end
+        return b"".join([*parts, pack(pieces, text[at:])])
+
+    return encode
 
 
 def _with_column(df: DataFrame, name: str, kind: T.DataType, run) -> DataFrame:
@@ -58,12 +84,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        encoding = _encoding(shared.value)
+        packed = _encoder(shared.value)
 
         def add(part):
-            texts = part.column(text_col).to_pylist()
-            ids = [encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() if t else b"" for t in texts]
-            return pa.array(ids, pa.binary())
+            return pa.array(map(packed, part.column(text_col).to_pylist()), pa.binary())
 
         return add
 

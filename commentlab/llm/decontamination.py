@@ -1,11 +1,13 @@
 """Documents that contain benchmark items, changed numbers, names and units included.
 
-Texts are brought into a canonical form: numbers, units and names (capitalised
-words) become typed placeholders, other words are lower-cased and lose their
-punctuation.  In a second form names are plain words too, so copies in other
-letter case have the same form.  Every window of eight such tokens of a document is looked up among
-the windows of the benchmark by hash.  Windows that lie on the same diagonal of
-a document and an item are one finding.  It stands if it covers enough of the
+Texts are brought into canonical forms.  In the first, numbers, units and names
+(runs of capitalised words) become typed placeholders, other words are lower-cased
+and lose their punctuation.  In the second, names are plain words, so copies in
+other letter case have the same form.  In the third nothing is a placeholder; it
+holds what the others would say too little about: short items, and stretches of
+numbers or names.  Every window of eight such tokens of a document is looked up
+among the windows of the benchmark by hash.  Windows that lie on the same diagonal
+of a document and an item are one finding.  It stands if it covers enough of the
 item and if the placeholders agree: the same value in the item is always the
 same value in the document, and the other way round.  So a question asked again
 about other people and other amounts is found, and a chance match of sentence
@@ -28,7 +30,7 @@ from commentlab.llm.rolling import rolling_hashes, text_starts
 from commentlab.sources.tables import table
 
 WINDOW = 8
-#: Items with fewer tokens say too little to be recognised, and are never found.
+#: Items with fewer tokens are only found as they are written, letter case and punctuation aside.
 SHORTEST = 5
 MIN_COVERED = 0.5
 #: Benchmark items looked up in one pass over the documents; more take more passes.
@@ -48,82 +50,119 @@ UNITS = frozenset(
 )
 _EDGES = " \t\n!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’…–—¿¡"
 
-_WORD, _SLOT, _NOTHING = 0, 1, 2
-_WINDOWS = "id long, hash long, start int, size int, tokens int, slots array<string>"
+_WORD, _SLOT, _NAME, _NOTHING = 0, 1, 2, 3
+_WINDOWS = "id long, folded boolean, hash long, start int, size int, tokens int, slots array<string>"
+#: Hashes share a bit by their first bits, so most windows are passed over without a search.
+_SIEVE_BITS = 20
+
+
+def _forms(word: str) -> tuple[int, int, int]:
+    """A word's kind, the hash of its placeholder, if it has one, and that of its plain form."""
+    core = word.strip(_EDGES)
+    if not core:
+        return _NOTHING, 0, 0
+    lower = core.lower()
+    if _NUMBER.fullmatch(core):
+        kind, form = _SLOT, "<number>"
+    elif _MEASURE.fullmatch(core):
+        kind, form = _SLOT, "<quantity>"
+    elif lower in UNITS:
+        kind, form = _SLOT, "<unit>"
+    elif core[0].isupper() and not core.isupper():
+        kind, form = _NAME, "<name>"
+    else:
+        kind, form = _WORD, lower
+    return kind, xxhash.xxh3_64_intdigest(form), xxhash.xxh3_64_intdigest(lower)
+
+
+class _Forms(dict):
+    """Word to its row in ``kinds``, ``templates`` and ``plain``, worked out once per distinct word."""
+
+    def __init__(self):
+        self.rows: list[tuple[int, int, int]] = []
 
+    def __missing__(self, word: str) -> int:
+        self[word] = row = len(self.rows)
+        self.rows.append(_forms(word))
+        return row
 
-class _Canonical(dict):
-    """Word to the hash of its canonical form, with its kind in the last two bits,
-    worked out once per distinct word.  Without ``names``, names are plain words."""
+    def of(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Kinds and both hashes of the words of many texts, one after the other."""
+        if len(self.rows) > _CACHED_WORDS:
+            self.clear()
+            self.rows = []
+        found = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
+        known, row = np.unique(found, return_inverse=True)
+        kinds, templates, plain = zip(*[self.rows[k] for k in known.tolist()]) if len(known) else ((), (), ())
+        return np.array(kinds, np.int8)[row], np.array(templates, np.uint64)[row], np.array(plain, np.uint64)[row]
 
-    def __init__(self, names: bool):
-        self.names = names
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        core = word.strip(_EDGES)
-        if not core:
-            form, kind = "", _NOTHING
-        elif _NUMBER.fullmatch(core):
-            form, kind = "<number>", _SLOT
-        elif _MEASURE.fullmatch(core):
-            form, kind = "<quantity>", _SLOT
-        elif core.lower() in UNITS:
-            form, kind = "<unit>", _SLOT
-        elif self.names and core[0].isupper() and not core.isupper():
-            form, kind = "<name>", _SLOT
-        else:
-            form, kind = core.lower(), _WORD
-        self[word] = found = xxhash.xxh3_64_intdigest(form) & ~3 | kind
-        return found
-
-
-def _windows(ids: list, texts: list, canonical: _Canonical, sizes: list[int], wanted: dict | None) -> pa.RecordBatch:
-    """The template windows of the texts; with ``wanted``, those whose hash is in it.
-
-    A window needs as many plain words as placeholders, or it says too little.
-    Without ``wanted``, a text shorter than all sizes but one is a single window.
+def _windows(ids: list, texts: list, forms: _Forms, wanted: dict | None) -> pa.RecordBatch:
+    """The windows of the texts in all forms; with ``wanted``, those whose hash it has for their form and size.
+
+    A window with placeholders needs as many plain words, or it says too little; without
+    ``wanted``, windows that fall short of this come in plain form, and a text
+    shorter than a window is a single one.
     """
     words = [t.split() if t else [] for t in texts]
-    found = np.fromiter(map(canonical.__getitem__, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
-    kind = found & np.uint64(3)
-    at = np.flatnonzero(kind != _NOTHING)
-    of = np.repeat(np.arange(len(words)), [*map(len, words)])[at]
-    hashes, slot = found[at], kind[at] == _SLOT
-    offsets = np.searchsorted(of, np.arange(len(words) + 1))
-    lengths = np.diff(offsets)
-    first = np.cumsum([0, *map(len, words)])
-    slots_before = np.append(0, np.cumsum(slot))
-    rows = {name: [] for name in ("id", "hash", "start", "size", "tokens", "slots")}
-    for size in sizes:
-        rolled = rolling_hashes(hashes, size)
-        inside, place = text_starts(offsets, size, len(rolled))
-        plain = size - (slots_before[size:] - slots_before[:-size]) if len(rolled) else np.zeros(0)
-        good = inside & (2 * plain >= size)
-        if wanted is not None:
-            good &= np.isin(rolled, wanted[size])
-        else:
-            good &= (lengths[of[: len(rolled)]] == size) | (size == WINDOW)
-        for k in np.flatnonzero(good).tolist():
-            doc = int(of[k])
-            values = [words[doc][i - first[doc]].strip(_EDGES).lower() for i, s in zip(at[k : k + size].tolist(), slot[k : k + size]) if s]
-            for name, value in zip(rows, (ids[doc], int(rolled[k].view(np.int64)), int(place[k]), size, int(lengths[doc]), values)):
-                rows[name].append(value)
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), kinds)], [*rows])
-
-
-def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFrame:
-    """Windows of rows ``id, text`` in both forms, all of them or those whose hashes the broadcast ``wanted`` holds."""
+    kinds, templates, plain = forms.of(words)
+    lengths = [*map(len, words)]
+    first = np.cumsum([0, *lengths])
+    of_word = np.repeat(np.arange(len(words)), lengths)
+    some = np.flatnonzero(kinds != _NOTHING)
+    name = kinds[some] == _NAME
+    # Neighbouring names are one placeholder.
+    goes_on = np.zeros(len(some), bool)
+    goes_on[1:] = name[1:] & name[:-1] & (of_word[some[1:]] == of_word[some[:-1]])
+    rows = {c: [] for c in ("id", "folded", "hash", "start", "size", "tokens", "slots")}
+    for form in ("names", "numbers", "plain"):
+        at = some[~goes_on] if form == "names" else some
+        slot = kinds[at] != _WORD if form == "names" else (kinds[at] == _SLOT if form == "numbers" else np.zeros(len(at), bool))
+        hashes = np.where(slot, templates[at], plain[at])
+        numbers = np.append(0, np.cumsum(kinds[at] == _SLOT))
+        slots_before = np.append(0, np.cumsum(slot))
+        of = of_word[at]
+        offsets = np.searchsorted(of, np.arange(len(words) + 1))
+        sizes = np.diff(offsets)
+        for size in range(1, WINDOW + 1) if wanted is None else sorted(wanted[form]):
+            rolled = rolling_hashes(hashes, size)
+            if not len(rolled):
+                continue
+            inside, place = text_starts(offsets, size, len(rolled))
+            telling = 2 * (slots_before[size:] - slots_before[:-size]) <= size
+            if wanted is not None:
+                sieve, known = wanted[form][size]
+                good = np.flatnonzero(inside & telling & sieve[rolled >> np.uint64(64 - _SIEVE_BITS)])
+                good = good[np.isin(rolled[good], known)]
+            else:
+                whole = inside & ((sizes[of[: len(rolled)]] == size) | (size == WINDOW))
+                # In plain form, what the form with numbers as placeholders leaves out.
+                left_out = (2 * (numbers[size:] - numbers[:-size]) > size) | (size < SHORTEST)
+                good = np.flatnonzero(whole & (left_out if form == "plain" else telling & (size >= SHORTEST)))
+            for k in good.tolist():
+                doc = int(of[k])
+                ends = [*at[k + 1 : k + size].tolist(), int(at[k + size]) if k + size < offsets[doc + 1] else int(first[doc + 1])]
+                values = [
+                    " ".join(filter(None, (w.strip(_EDGES).lower() for w in words[doc][i - first[doc] : j - first[doc]])))
+                    for i, j, s in zip(at[k : k + size].tolist(), ends, slot[k : k + size])
+                    if s
+                ]
+                row = (ids[doc], form == "names", int(rolled[k].view(np.int64)), int(place[k]), size, int(sizes[doc]), values)
+                for column, value in zip(rows.values(), row):
+                    column.append(value)
+    types = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types)], [*rows])
+
+
+def template_windows(texts: DataFrame, wanted=None) -> DataFrame:
+    """Windows of rows ``id, text`` in all forms, or those whose hashes the broadcast ``wanted`` holds."""
 
     def run(batches):
-        forms = _Canonical(names=True), _Canonical(names=False)
+        forms = _Forms()
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 ids, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
-                for canonical in forms:
-                    yield _windows(ids, texts, canonical, sizes, wanted and wanted.value)
+                yield _windows(ids, texts, forms, wanted and wanted.value)
 
     return texts.select("id", "text").mapInArrow(run, _WINDOWS)
 
@@ -131,22 +170,29 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted=None) -> DataFra
 def _findings(docs: DataFrame, items: DataFrame, min_covered: float) -> DataFrame:
     """Items found in documents, for as many items as one broadcast may hold."""
     spark = docs.sparkSession
-    index = template_windows(items, list(range(SHORTEST, WINDOW + 1))).checkpoint()
-    wanted: dict[int, list] = {}
-    for row in index.select("size", "hash").distinct().toLocalIterator():
-        wanted.setdefault(row["size"], []).append(row["hash"])
-    known = {size: np.sort(np.array(h, np.int64).view(np.uint64)) for size, h in wanted.items()}
-    hits = template_windows(docs, sorted(known), spark.sparkContext.broadcast(known)).alias("d")
-    pairs = hits.join(F.broadcast(index.alias("i")), ["hash", "size"]).select(
+    index = template_windows(items).checkpoint()
+    found: dict[tuple, list] = {}
+    for row in index.select("folded", "size", "hash").distinct().toLocalIterator():
+        found.setdefault((row["folded"], row["size"]), []).append(row["hash"])
+    wanted: dict[str, dict] = {"names": {}, "numbers": {}, "plain": {}}
+    for (folded, size), hashes in found.items():
+        known = np.sort(np.array(hashes, np.int64).view(np.uint64))
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[known >> np.uint64(64 - _SIEVE_BITS)] = True
+        for form in ["names"] if folded else ["numbers", "plain"]:
+            wanted[form][size] = sieve, known
+    hits = template_windows(docs, spark.sparkContext.broadcast(wanted)).alias("d")
+    pairs = hits.join(F.broadcast(index.alias("i")), ["folded", "hash", "size"]).select(
         F.col("d.id").alias("id"),
         F.col("i.id").alias("item"),
+        "folded",
         (F.col("d.start") - F.col("i.start")).alias("diagonal"),
         F.col("i.start").alias("start"),
         F.col("i.tokens").alias("tokens"),
         "size",
         F.arrays_zip(F.col("i.slots").alias("ours"), F.col("d.slots").alias("theirs")).alias("slots"),
     )
-    runs = pairs.groupBy("id", "item", "diagonal").agg(
+    runs = pairs.groupBy("id", "item", "folded", "diagonal").agg(
         F.first("tokens").alias("tokens"),
         F.first("size").alias("size"),
         F.sort_array(F.collect_set("start")).alias("starts"),
@@ -183,8 +229,8 @@ def find_benchmark_items(
 
     ``covered`` is the share of the item's tokens found in one stretch, and
     ``changed`` tells that numbers, names or units differ from the item's.  Null
-    and empty texts hold and match nothing, nor do items of fewer than five
-    tokens or mostly of placeholders.  Rows that repeat give one finding per id.
+    and empty texts hold and match nothing.  Items of fewer than five tokens, and
+    stretches of numbers and names, are found with the same values only.  Rows that repeat give one finding per id.
     Both ids are whole numbers.  Benchmarks of any size are looked up in blocks.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -4,8 +4,10 @@ Every line, every paragraph and the leading comment of a file are compared with
 known notices and file headers by the cosine of their TF-IDF vectors, and licence
 files as a whole with the full texts of licences.  A part can only be similar
 enough if the terms it shares with a notice make up enough of that notice's
-vector, so other parts are passed over before their weights are worked out.  SPDX
-tags name their licence themselves.  A file's own notice counts first; a file
+vector and of its own, so other parts are passed over before they are shuffled.
+Where several texts match, the one with the most matching words decides: licences
+share sentences, which say less than a whole header.  SPDX tags name their licence
+themselves.  A file's own notice counts first; a file
 without one inherits the licence of the nearest directory above it that has a
 licence file, and none if that file's licence is unknown.
 """
@@ -152,7 +154,7 @@ HEADERS = [
 def licence_texts() -> list[tuple[str, str]]:
     """SPDX identifiers with the full texts of their licences."""
     kept = [f for f in resources(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
-    short = [("BSD-2-Clause", _BSD_2 + _BSD_WARRANTY), ("MIT", "MIT License " + _MIT + _MIT_WARRANTY)]
+    short = [("BSD-2-Clause", _BSD_2 + _BSD_WARRANTY), ("BSD-3-Clause", _BSD_2 + _BSD_3 + _BSD_WARRANTY), ("MIT", "MIT License " + _MIT + _MIT_WARRANTY)]
     return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in kept) + short
 
 
@@ -161,12 +163,12 @@ def _terms(text: Column) -> Column:
 
 
 def _weigh(counts: DataFrame, idf: DataFrame, unseen: float, keys: list[str]) -> DataFrame:
-    """Rows ``keys, term, n`` as TF-IDF weights of unit length, and each key's length before."""
+    """Rows ``keys, term, n`` with ``weight``, their TF-IDF weights of unit length."""
     weighed = counts.join(F.broadcast(idf), "term", "left").withColumn(
         "weight", F.col("n") * F.coalesce("idf", F.lit(unseen))
     )
     norms = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weighed.join(norms, keys).select(*keys, "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    return weighed.join(norms, keys).select(*keys, "term", "n", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
 def _vectors(notices: DataFrame, count: Column) -> tuple[DataFrame, DataFrame, float]:
@@ -183,53 +185,69 @@ def _vectors(notices: DataFrame, count: Column) -> tuple[DataFrame, DataFrame, f
     return _weigh(counts, idf, unseen, ["license", "notice"]), idf, unseen
 
 
-def _may_match(terms: Column, vectors: list[DataFrame], similarity: float) -> Column:
-    """Whether the terms can reach ``similarity`` with any notice.
+def _may_match(terms: Column, lists: list[tuple[DataFrame, DataFrame, float]], similarity: float) -> Column:
+    """Whether the terms can reach ``similarity`` with any notice of the lists.
 
-    A cosine is at most the length of what the notice's unit vector keeps on the
-    shared terms, so no match fails this.  It needs one of the telling terms, which
-    are looked for first: without them, what is left of each notice is too short.
+    Let B be the squared length that a notice's unit vector keeps on the shared
+    terms, S that of the part's own weights on terms of any notice, and U at least
+    that of its other terms.  A squared cosine is at most B * S / (S + U), so no match
+    fails this.  It needs one of the telling terms, which are looked for first:
+    without them, what is left of each notice is too short.
     """
-    notices: dict = {}
-    for k, of in enumerate(vectors):
-        for row in of.collect():
-            notices.setdefault((k, row["notice"]), {})[row["term"]] = row["weight"] ** 2
-    if not notices:
-        return F.lit(False)
     least = similarity**2 - 1e-9
-    telling = set()
-    for notice in notices.values():
-        rest = 1.0
-        for term in sorted(notice, key=lambda t: (t in COMMON_WORDS, -notice[t], t)):
-            if rest < least:
-                break
-            telling.add(term)
-            rest -= notice[term]
     # Terms are letters, digits and dots, so they need no escapes.
-    strings = lambda found: "array(" + ", ".join(f"'{t}'" for t in found) + ")"
-    known = F.expr(strings(sorted(set().union(*notices.values()))))
-    structs = [
-        f"struct({strings(notice)} as terms, array({', '.join(f'{w!r}D' for w in notice.values())}) as squares)"
-        for notice in notices.values()
-    ]
-    squares = F.expr(f"array({', '.join(structs)})")
-    reaches = lambda notice, shared: F.aggregate(
-        F.zip_with(notice["terms"], notice["squares"], lambda t, w: F.when(F.array_contains(shared, t), w).otherwise(0.0)),
-        F.lit(0.0),
-        lambda total, w: total + w,
-    ) >= least
-    # Terms and shared terms are worked out once per text, as elements of arrays.
-    return F.exists(
-        F.array(terms),
-        lambda found: F.arrays_overlap(found, F.expr(strings(sorted(telling))))
-        & F.exists(
-            F.array(F.array_intersect(found, known)), lambda shared: F.exists(squares, lambda notice: reaches(notice, shared))
-        ),
-    )
+    strings = lambda found: F.expr("array(" + ", ".join(f"'{t}'" for t in found) + ")")
+    doubles = lambda found: F.expr("array(" + ", ".join(f"{w!r}D" for w in found) + ")")
+    telling: set[str] = set()
+    checks = []
+    for vectors, idf, unseen in lists:
+        notices: dict = {}
+        for row in vectors.collect():
+            notices.setdefault(row["notice"], {})[row["term"]] = row["weight"] ** 2
+        if not notices:
+            continue
+        for notice in notices.values():
+            rest = 1.0
+            for term in sorted(notice, key=lambda t: (t in COMMON_WORDS, -notice[t], t)):
+                if rest < least:
+                    break
+                telling.add(term)
+                rest -= notice[term]
+        rarity = {row["term"]: row["idf"] for row in idf.collect()}
+        squares = F.array(*[F.struct(strings(n).alias("terms"), doubles(n.values()).alias("squares")) for n in notices.values()])
+        checks.append((strings(rarity), doubles(rarity.values()), squares, unseen))
+    if not checks:
+        return F.lit(False)
+
+    def reaches(found: Column, known: Column, idfs: Column, squares: Column, unseen: float) -> Column:
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + x)
+        kept = lambda shared, notice: total(
+            F.zip_with(notice["terms"], notice["squares"], lambda t, w: F.when(F.array_contains(shared, t), w).otherwise(0.0))
+        )
+
+        def enough(shared: Column) -> Column:
+            times = F.transform(known, lambda t: F.when(F.array_contains(shared, t), F.size(found) - F.size(F.array_remove(found, t))).otherwise(0))
+            own = total(F.zip_with(times, idfs, lambda n, w: (n * w) ** 2))
+            others = (F.size(found) - total(F.transform(times, lambda n: n.cast("double")))) * unseen**2
+            # Both sums are worked out once per part, as an element of an array.
+            share = F.array(F.struct(own.alias("own"), others.alias("others")))
+            near = lambda s: F.exists(squares, lambda n: kept(shared, n) * s["own"] >= least * (s["own"] + s["others"]))
+            return F.exists(squares, lambda n: kept(shared, n) >= least) & F.exists(share, near)
+
+        return F.exists(F.array(F.array_intersect(found, known)), enough)
+
+    def matches(found: Column) -> Column:
+        reached = F.lit(False)
+        for check in checks:
+            reached = reached | reaches(found, *check)
+        return F.arrays_overlap(found, strings(sorted(telling))) & reached
+
+    return F.exists(F.array(terms), matches)
 
 
 def _cosines(parts: DataFrame, weights: tuple[DataFrame, DataFrame, float], count: Column, similarity: float) -> DataFrame:
-    """``id, license, similarity`` of the parts ``id, part`` of files that are near enough to a notice."""
+    """``id, license, similarity, matched`` of the parts ``id, part`` of files that are near enough to a
+    notice; ``matched`` is the similarity times the number of terms that both hold."""
     vectors, idf, unseen = weights
     counts = (
         parts.select(F.struct("id").alias("id"), F.xxhash64("part").alias("part"), F.explode(_terms(F.col("part"))).alias("term"))
@@ -238,11 +256,11 @@ def _cosines(parts: DataFrame, weights: tuple[DataFrame, DataFrame, float], coun
     )
     return (
         _weigh(counts, idf, unseen, ["id", "part"])
-        .join(F.broadcast(vectors.withColumnRenamed("weight", "theirs")), "term")
+        .join(F.broadcast(vectors.withColumnsRenamed({"weight": "theirs", "n": "their_n"})), "term")
         .groupBy("id", "part", "license", "notice")
-        .agg(F.sum(F.col("weight") * F.col("theirs")).alias("similarity"))
+        .agg(F.sum(F.col("weight") * F.col("theirs")).alias("similarity"), F.sum(F.least("n", "their_n")).alias("shared"))
         .filter(F.col("similarity") >= similarity)
-        .select("id.id", "license", "similarity")
+        .select("id.id", "license", "similarity", (F.col("similarity") * F.col("shared")).alias("matched"))
     )
 
 
@@ -288,16 +306,16 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, similarity
     paragraphs = F.filter(F.split("text", _BREAK), lambda p: F.contains(p, F.lit("\n")))
     parts = F.array_distinct(F.concat(F.split("text", "\n"), paragraphs, F.array(F.regexp_extract("text", _COMMENT, 0))))
     near = files.select(
-        "id", F.explode(F.filter(parts, lambda p: _may_match(_terms(p), [w[0] for w in weights], similarity))).alias("part")
+        "id", F.explode(F.filter(parts, lambda p: _may_match(_terms(p), weights, similarity))).alias("part")
     ).checkpoint()
     whole = files.filter(name.rlike(LICENCE_FILE)).select("id", F.col("text").alias("part"))
     tags = files.select("id", F.explode(F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(1))).alias("license"))
     cosines = _cosines(whole, _vectors(keyed(whole_texts), damped), damped, similarity).unionByName(
-        tags.withColumn("similarity", F.lit(1.0))
+        tags.withColumns({"similarity": F.lit(1.0), "matched": F.lit(float("inf"))})
     )
     for of in weights:
         cosines = cosines.unionByName(_cosines(near, of, plain, similarity))
-    best = F.struct((-F.round("similarity", 9)).alias("rank"), F.col("license"))
+    best = F.struct((-F.round("matched", 6)).alias("rank"), F.col("license"), F.round("similarity", 9).alias("similarity"))
     own = cosines.groupBy("id").agg(F.min(best).alias("own"))
     own = own.withColumnRenamed("id", "of").checkpoint()
     known = places.join(own, F.col("id").eqNullSafe(F.col("of")), "left").drop("of")
@@ -320,6 +338,6 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, similarity
         "id",
         "path",
         found["license"].alias("license"),
-        (-found["rank"]).alias("similarity"),
+        found["similarity"].alias("similarity"),
         F.when(F.col("own").isNotNull(), "own").when(F.col("above.own").isNotNull(), "inherited").alias("origin"),
     )

@@ -35,6 +35,20 @@ def test_copies_in_other_letter_case_are_found(spark):
     }
 
 
+def test_names_may_have_other_numbers_of_words(spark):
+    other = RENAMED.replace("Mia", "Mary Ann Smith").replace("Ben", "Old Ben")
+    got = found(spark, [other, other.replace("does Mary Ann Smith", "does Old Ben")], [ITEM])
+    assert {k: (v.covered, v.changed) for k, v in got.items()} == {(0, 0): (1, True)}
+
+
+def test_short_items_and_items_of_numbers_are_found_as_they_are(spark):
+    numbers = "Add 14, 15, 16, 17, 18, 19, 20, 21 and 22."
+    items = [numbers, "Define entropy.", "7 x 8 = ?", "Name Oslo, Rome, Paris, Bern, Kyiv, Riga, Minsk, Malta and Quito"]
+    texts = [f"some words before {i} and after it" for i in items] + [numbers.replace("14", "13"), "define the entropy of 7 x 9", items[3].upper()]
+    got = found(spark, texts, items)
+    assert {k for k, v in got.items() if not v.changed and v.covered == 1} == {(0, 0), (1, 1), (2, 2), (3, 3), (6, 3)}
+
+
 def test_every_verbatim_item_is_found_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 7)
     rng = random.Random(3)

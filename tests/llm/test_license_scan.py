@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import textwrap
 from collections import Counter
 
-from commentlab.llm.license_scan import NOTICES, SIMILARITY, licence_texts, scan_licenses
+from commentlab.llm.license_scan import HEADERS, NOTICES, SIMILARITY, licence_texts, scan_licenses
 
 
 def cosine_match(text):
-    """The best notice of any line by plain TF-IDF cosine over all notices."""
+    """The notice that shares most with any line, of those near enough by plain TF-IDF cosine."""
     terms = lambda t: Counter(re.findall(r"[^\W_]+(?:\.[0-9]+)*", t.lower()))
     df = Counter(t for _, n in NOTICES for t in terms(n))
     vector = lambda t: {k: c * (math.log((1 + len(NOTICES)) / (1 + df[k])) + 1) for k, c in terms(t).items()}
@@ -22,7 +23,7 @@ def cosine_match(text):
             w = vector(notice)
             c = sum(x * w.get(k, 0) for k, x in v.items()) / norm(v) / norm(w)
             if c >= SIMILARITY:
-                found.append((-round(c, 9), name))
+                found.append((-round(c * (terms(line) & terms(notice)).total(), 6), name))
     return min(found)[1] if found else None
 
 
@@ -83,6 +84,16 @@ import os
     assert got == {i: name for i, (name, _, _) in enumerate(rows)}
 
 
+def test_bsd_licences_are_told_apart(spark):
+    two, three = (next(t for name, t in reversed(HEADERS) if name == f"BSD-{n}-Clause") for n in (2, 3))
+    wrap = lambda text: textwrap.fill(text, 70)
+    comment = lambda text: textwrap.indent(wrap(text), "# ") + "\nimport os\n"
+    rows = [("a/LICENSE", wrap(two)), ("a/x.py", ""), ("b/LICENSE", wrap(three)), ("b/x.py", None), ("c.py", comment(two)), ("d.py", comment(three))]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(rows)], "id long, path string, text string")
+    got = [r.license for r in scan_licenses(files).orderBy("id").collect()]
+    assert got == [f"BSD-{n}-Clause" for n in (2, 2, 3, 3, 2, 3)]
+
+
 def test_unknown_licence_file_stops_inheritance(spark):
     rows = [(1, "LICENSE", NOTICES[13][1]), (2, "a/LICENSE", "All rights are ours."), (3, "a/b/f.py", "x"), (4, "c/f.py", "x")]
     files = spark.createDataFrame(rows, "id long, path string, text string")
