@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from importlib.resources import files as resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Least cosine of a part of a file and a notice.
@@ -167,8 +167,8 @@ def _weigh(counts: DataFrame, idf: DataFrame, unseen: float, keys: list[str]) ->
     weighed = counts.join(F.broadcast(idf), "term", "left").withColumn(
         "weight", F.col("n") * F.coalesce("idf", F.lit(unseen))
     )
-    norms = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weighed.join(norms, keys).select(*keys, "term", "n", (F.col("weight") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
+    return weighed.select(*keys, "term", "n", (F.col("weight") / norm).alias("weight"))
 
 
 def _vectors(notices: DataFrame, count: Column) -> tuple[DataFrame, DataFrame, float]:
@@ -245,15 +245,16 @@ def _may_match(terms: Column, lists: list[tuple[DataFrame, DataFrame, float]], s
     return F.exists(F.array(terms), matches)
 
 
-def _cosines(parts: DataFrame, weights: tuple[DataFrame, DataFrame, float], count: Column, similarity: float) -> DataFrame:
-    """``id, license, similarity, matched`` of the parts ``id, part`` of files that are near enough to a
-    notice; ``matched`` is the similarity times the number of terms that both hold."""
+def _count_terms(parts: DataFrame, count: Column) -> DataFrame:
+    """``id, part, term, n`` of the parts ``id, part`` of files, written once for all that reads them."""
+    terms = parts.select(F.struct("id").alias("id"), F.xxhash64("part").alias("part"), F.explode(_terms(F.col("part"))).alias("term"))
+    return terms.groupBy("id", "part", "term").agg(count.alias("n")).checkpoint()
+
+
+def _cosines(counts: DataFrame, weights: tuple[DataFrame, DataFrame, float], similarity: float) -> DataFrame:
+    """``id, license, similarity, matched`` of the parts of files that are near enough to a notice;
+    ``matched`` is the similarity times the number of terms that both hold."""
     vectors, idf, unseen = weights
-    counts = (
-        parts.select(F.struct("id").alias("id"), F.xxhash64("part").alias("part"), F.explode(_terms(F.col("part"))).alias("term"))
-        .groupBy("id", "part", "term")
-        .agg(count.alias("n"))
-    )
     return (
         _weigh(counts, idf, unseen, ["id", "part"])
         .join(F.broadcast(vectors.withColumnsRenamed({"weight": "theirs", "n": "their_n"})), "term")
@@ -310,11 +311,12 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, similarity
     ).checkpoint()
     whole = files.filter(name.rlike(LICENCE_FILE)).select("id", F.col("text").alias("part"))
     tags = files.select("id", F.explode(F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(1))).alias("license"))
-    cosines = _cosines(whole, _vectors(keyed(whole_texts), damped), damped, similarity).unionByName(
+    cosines = _cosines(_count_terms(whole, damped), _vectors(keyed(whole_texts), damped), similarity).unionByName(
         tags.withColumns({"similarity": F.lit(1.0), "matched": F.lit(float("inf"))})
     )
+    counts = _count_terms(near, plain)
     for of in weights:
-        cosines = cosines.unionByName(_cosines(near, of, plain, similarity))
+        cosines = cosines.unionByName(_cosines(counts, of, similarity))
     best = F.struct((-F.round("matched", 6)).alias("rank"), F.col("license"), F.round("similarity", 9).alias("similarity"))
     own = cosines.groupBy("id").agg(F.min(best).alias("own"))
     own = own.withColumnRenamed("id", "of").checkpoint()
