@@ -214,33 +214,49 @@ def _may_match(terms: Column, lists: list[tuple[DataFrame, DataFrame, float]], s
                 telling.add(term)
                 rest -= notice[term]
         rarity = {row["term"]: row["idf"] for row in idf.collect()}
-        squares = F.array(*[F.struct(strings(n).alias("terms"), doubles(n.values()).alias("squares")) for n in notices.values()])
-        checks.append((strings(rarity), doubles(rarity.values()), squares, unseen))
+        checks.append((rarity, list(notices.values()), unseen))
     if not checks:
         return F.lit(False)
-
-    def reaches(found: Column, known: Column, idfs: Column, squares: Column, unseen: float) -> Column:
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + x)
-        kept = lambda shared, notice: total(
-            F.zip_with(notice["terms"], notice["squares"], lambda t, w: F.when(F.array_contains(shared, t), w).otherwise(0.0))
+    known = sorted(set().union(*(rarity for rarity, _, _ in checks)))
+
+    def facts(term: str) -> Column:
+        """What each list says of a term: its squared idf, also as 0 if it is in no notice, and its part of each notice."""
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(rarity.get(term, 0.0) ** 2).alias("own"),
+                    F.lit(rarity.get(term, unseen) ** 2).alias("idf"),
+                    doubles(n.get(term, 0.0) for n in notices).alias("squares"),
+                )
+                for rarity, notices, unseen in checks
+            ]
         )
 
-        def enough(shared: Column) -> Column:
-            times = F.transform(known, lambda t: F.when(F.array_contains(shared, t), F.size(found) - F.size(F.array_remove(found, t))).otherwise(0))
-            own = total(F.zip_with(times, idfs, lambda n, w: (n * w) ** 2))
-            others = (F.size(found) - total(F.transform(times, lambda n: n.cast("double")))) * unseen**2
-            # Both sums are worked out once per part, as an element of an array.
-            share = F.array(F.struct(own.alias("own"), others.alias("others")))
-            near = lambda s: F.exists(squares, lambda n: kept(shared, n) * s["own"] >= least * (s["own"] + s["others"]))
-            return F.exists(squares, lambda n: kept(shared, n) >= least) & F.exists(share, near)
-
-        return F.exists(F.array(F.array_intersect(found, known)), enough)
+    of_terms = F.array(*map(facts, known))
+    total = lambda values, of: F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + of(x))
 
     def matches(found: Column) -> Column:
-        reached = F.lit(False)
-        for check in checks:
-            reached = reached | reaches(found, *check)
-        return F.arrays_overlap(found, strings(sorted(telling))) & reached
+        def held(term: Column) -> Column:
+            times = (F.size(found) - F.size(F.array_remove(found, term))).cast("double")
+            return F.struct(times.alias("n"), F.element_at(of_terms, F.array_position(strings(known), term).cast("int")).alias("lists"))
+
+        def enough(shared: Column) -> Column:
+            reached = F.lit(False)
+            for k, (_, notices, unseen) in enumerate(checks):
+                own = total(shared, lambda t: t["n"] * t["n"] * t["lists"][k]["own"])
+                all_ = total(shared, lambda t: t["n"] * t["n"] * t["lists"][k]["idf"])
+                others = (F.size(found) - total(shared, lambda t: t["n"])) * unseen**2
+                # Both sums are worked out once per part, as an element of an array.
+                share = F.array(F.struct(own.alias("own"), (least * (all_ + others)).alias("needed")))
+                kept = lambda notice: total(shared, lambda t: F.element_at(t["lists"][k]["squares"], notice))
+                numbers = F.expr(f"sequence(1, {len(notices)})")
+                # No notice keeps more than its whole length of 1, so most parts end at the first test.
+                near = lambda s: (s["own"] >= s["needed"]) & F.exists(numbers, lambda n: kept(n) * s["own"] >= s["needed"])
+                reached = reached | F.exists(share, near)
+            return reached
+
+        shared = F.transform(F.array_intersect(found, strings(known)), held)
+        return F.arrays_overlap(found, strings(sorted(telling))) & F.exists(F.array(shared), enough)
 
     return F.exists(F.array(terms), matches)
 
