@@ -76,25 +76,33 @@ def _forms(word: str) -> tuple[int, int, int]:
 
 
 class _Forms(dict):
-    """Word to its row in ``kinds``, ``templates`` and ``plain``, worked out once per distinct word."""
+    """Word to its place in the arrays of kinds, templates and plain forms, worked out once per distinct word."""
 
     def __init__(self):
-        self.rows: list[tuple[int, int, int]] = []
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[tuple[int, int, int]] = []
+        self.kinds, self.templates, self.plain = np.empty(0, np.int8), np.empty(0, np.uint64), np.empty(0, np.uint64)
 
     def __missing__(self, word: str) -> int:
-        self[word] = row = len(self.rows)
-        self.rows.append(_forms(word))
-        return row
+        self[word] = place = len(self)
+        self.new.append(_forms(word))
+        return place
 
     def of(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Kinds and both hashes of the words of many texts, one after the other."""
-        if len(self.rows) > _CACHED_WORDS:
-            self.clear()
-            self.rows = []
+        if len(self) > _CACHED_WORDS:
+            self.forget()
         found = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
-        known, row = np.unique(found, return_inverse=True)
-        kinds, templates, plain = zip(*[self.rows[k] for k in known.tolist()]) if len(known) else ((), (), ())
-        return np.array(kinds, np.int8)[row], np.array(templates, np.uint64)[row], np.array(plain, np.uint64)[row]
+        if self.new:
+            kinds, templates, plain = zip(*self.new)
+            self.kinds = np.append(self.kinds, np.array(kinds, np.int8))
+            self.templates = np.append(self.templates, np.array(templates, np.uint64))
+            self.plain = np.append(self.plain, np.array(plain, np.uint64))
+            self.new = []
+        return self.kinds[found], self.templates[found], self.plain[found]
 
 
 def _windows(ids: list, texts: list, forms: _Forms, wanted: dict | None) -> pa.RecordBatch:
