@@ -40,6 +40,29 @@ def roc_auc(long: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def misranked_shares(long: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of groups with both classes, with ``miss``: the share of the group's
+    rows of the other class that lie on the wrong side of the row's score.
+
+    For ``y`` 1 those are the higher ones, for ``y`` 0 the lower ones; equal scores
+    count half.  Within a group the mean over either class is 1 - AUC.
+    """
+    by = list(by)
+    per_score = long.groupBy(*by, "score").agg(
+        F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg")
+    )
+    scanned = grouped_prefix_sums(per_score, by, ["score"], ["pos", "neg"])
+    totals = per_score.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    higher = F.col("negatives") - F.col("before_neg") - F.col("neg") / 2
+    lower = F.col("before_pos") + F.col("pos") / 2
+    shares = (
+        scanned.join(totals.filter("positives > 0 and negatives > 0"), by)
+        .select(*by, "score", (higher / F.col("negatives")).alias("_if_1"), (lower / F.col("positives")).alias("_if_0"))
+    )
+    miss = F.when(F.col("y") == 1, F.col("_if_1")).otherwise(F.col("_if_0"))
+    return long.join(shares, [*by, "score"]).withColumn("miss", miss).drop("_if_1", "_if_0")
+
+
 def best_f1_cuts(long: DataFrame, by: Sequence[str], usual: float = 0.5) -> DataFrame:
     """``(*by, positives, cut, best_f1, half_f1)``: the score from which on to predict 1.
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlab.functions.text import normalize_word_profile, word_tokens
 from commentlab.operators import corpus as corpus_ops
 from commentlab.operators import metrics as mx
 from commentlab.operators import predictions as pr
-from commentlab.plans.common import CLEAN_CORPUS_CTE, clean_corpus, label_columns
+from commentlab.plans.common import CLEAN_CORPUS_CTE, IPV4_SQL, TOKEN_SQL, URL_SQL, clean_corpus, label_columns, sql_lower
 from commentlab.plans.prediction_jobs import SCORES_CTE, test_scores, usable_scores
 from commentlab.schema import ID, LABELS, TEXT
+from commentlab.session import fresh_dir
 from commentlab.sources.tables import table
 
 CUT = 0.5
@@ -94,6 +98,80 @@ SELECT model, label, positives, cut, best_f1, half_f1 FROM half LEFT JOIN best U
 """
 
 
+def length_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well each model scores comments within the trainers' 300 tokens and longer ones.
+
+    Per model, label and band of length: rows, positives, errors of both kinds at 0.5,
+    and AUC, to choose the sequence length for the next training.
+    """
+    tokens = F.size(word_tokens(normalize_word_profile(TEXT)))
+    band = F.when(tokens <= 300, "0-300").when(tokens <= 500, "301-500").otherwise("over 500")
+    cells = dev_predictions(spark, root).join(clean_corpus(spark, root).select(ID, band.alias("band")), ID)
+    by = ["model", "label", "band"]
+    errors = cells.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if((F.col("y") == 1) & (F.col("pred") == 0)).alias("missed"),
+        F.count_if((F.col("y") == 0) & (F.col("pred") == 1)).alias("false_alarms"),
+    )
+    return errors.join(mx.roc_auc(cells, by), by).select(*by, "n_rows", "positives", "missed", "false_alarms", "auc")
+
+
+LENGTH_ERROR_REPORT_SQL = f"""
+WITH {DEV_CTE},
+stripped AS (
+    SELECT id, regexp_replace(regexp_replace(comment_text, '{URL_SQL}', '', 'g'), '{IPV4_SQL}', '', 'g') AS text FROM clean_corpus
+),
+lengths AS (SELECT id, len(regexp_extract_all({sql_lower('text')}, '{TOKEN_SQL}')) AS n FROM stripped),
+banded AS (
+    SELECT model, label, CASE WHEN n <= 300 THEN '0-300' WHEN n <= 500 THEN '301-500' ELSE 'over 500' END AS band, score, y, pred
+    FROM dev JOIN lengths USING (id)
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model, label, band ORDER BY score)
+              + (count(*) OVER (PARTITION BY model, label, band, score) - 1) / 2.0 AS midrank
+    FROM banded
+)
+SELECT model, label, band, count(*), CAST(sum(y) AS BIGINT), count(*) FILTER (WHERE y = 1 AND pred = 0),
+       count(*) FILTER (WHERE y = 0 AND pred = 1),
+       CASE WHEN sum(y) > 0 AND sum(1 - y) > 0
+            THEN (sum(midrank) FILTER (WHERE y = 1) - sum(y) * (sum(y) + 1) / 2.0) / (sum(y) * sum(1 - y)) END
+FROM ranked GROUP BY model, label, band
+"""
+
+
+def label_review_job(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly the runs that never trained on a comment contradict each of its labels.
+
+    ``id, label, truth, runs, doubt``; the review list, with the comments' text and the
+    most doubtful labels first, is written beside it for people to correct.
+    """
+    misses = mx.misranked_shares(dev_cells(spark, root), ["run_id", "label"])
+    out = fresh_dir(spark, "label_review")
+    misses.groupBy(ID, "label").agg(
+        F.first("y").cast("int").alias("truth"), F.count_distinct("run_id").alias("runs"), F.avg("miss").alias("doubt")
+    ).write.parquet(os.path.join(out, "doubts"))
+    doubts = spark.read.parquet(os.path.join(out, "doubts"))
+    texts = clean_corpus(spark, root).select(ID, TEXT)
+    doubts.join(texts, ID).orderBy(F.desc("doubt"), ID, "label").write.parquet(os.path.join(out, "review"))
+    return doubts
+
+
+LABEL_REVIEW_JOB_SQL = f"""
+WITH {DEV_CTE},
+sided AS (
+    SELECT id, label, run_id, y,
+           sum(y) OVER (PARTITION BY run_id, label) AS positives, sum(1 - y) OVER (PARTITION BY run_id, label) AS negatives,
+           sum(y) OVER (PARTITION BY run_id, label ORDER BY score) AS pos_to, sum(y) OVER (PARTITION BY run_id, label, score) AS pos_at,
+           sum(1 - y) OVER (PARTITION BY run_id, label ORDER BY score) AS neg_to,
+           sum(1 - y) OVER (PARTITION BY run_id, label, score) AS neg_at
+    FROM dev
+)
+SELECT id, label, any_value(y), count(*),
+       avg(CASE WHEN y = 1 THEN (negatives - neg_to + neg_at / 2.0) / negatives ELSE (pos_to - pos_at / 2.0) / positives END)
+FROM sided WHERE positives > 0 AND negatives > 0 GROUP BY id, label
+"""
+
+
 def macro_auc(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold macro AUC per model, pooling the dev rows of all its runs."""
     cells = dev_cells(spark, root)
