@@ -74,17 +74,21 @@ def rejected_scores(scores: DataFrame, labels: Sequence[str] = LABELS) -> DataFr
     return bad_cells.unionByName(conflict_cells)
 
 
-def missing_test_ids(long_scores: DataFrame, test_ids: DataFrame) -> DataFrame:
+def missing_test_ids(long_scores: DataFrame, test_ids: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """``(run_id, id)`` for each run and each test id it has no score for.
 
+    ``runs`` holds the ``run_id`` of all runs, those without any usable score
+    included; without it, the runs of ``long_scores`` are reported.
+
     Each test id carries the set of runs that scored it (bounded by the number
     of runs); the missing runs are the complement, so no runs-by-ids product
     is ever formed.
     """
     test = long_scores.filter(F.col("split") == "test")
-    runs = sorted(r["run_id"] for r in long_scores.select("run_id").distinct().collect())
+    known = long_scores if runs is None else runs
+    names = sorted(r["run_id"] for r in known.select("run_id").distinct().collect())
     scored = test.groupBy(ID).agg(F.collect_set("run_id").alias("_runs"))
-    all_runs = F.array(*[F.lit(r).cast("long") for r in runs]) if runs else F.array().cast("array<bigint>")
+    all_runs = F.array(*[F.lit(r).cast("long") for r in names]) if names else F.array().cast("array<bigint>")
     joined = test_ids.select(ID).distinct().join(scored, ID, "left")
     missing = F.array_except(all_runs, F.coalesce(F.col("_runs"), F.array().cast("array<bigint>")))
     return joined.select(F.explode(missing).alias("run_id"), ID)

@@ -9,9 +9,6 @@ from commentlab.functions.text import normalize_word_profile, word_tokens
 from commentlab.operators.corpus import clean_labelled_corpus, vocabulary_corpus
 from commentlab.sources.tables import table
 
-# Rows of a text job are spread over this many tasks before heavy text work.
-TEXT_PARTITIONS_PER_CORE = 2
-
 
 def text_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)

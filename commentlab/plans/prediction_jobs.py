@@ -53,7 +53,7 @@ def prediction_ingest(spark: SparkSession, root: str) -> DataFrame:
     long.write.partitionBy("split").parquet(os.path.join(out, "scores"))
     stored = spark.read.parquet(os.path.join(out, "scores"))
     pr.rejected_scores(raw).write.parquet(os.path.join(out, "quarantine"))
-    pr.missing_test_ids(stored, table(spark, root, "test_comments")).write.parquet(
+    pr.missing_test_ids(stored, table(spark, root, "test_comments"), raw.select("run_id")).write.parquet(
         os.path.join(out, "missing_test_ids")
     )
     pr.constant_test_scores(stored).write.parquet(os.path.join(out, "constant_scores"))
