@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from commentlab.functions import text as tx
 from commentlab.operators import models as md
 from commentlab.operators import tfidf
-from commentlab.operators.sequences import bounded_broadcast
 
 KEY = ("split", "id")
 
@@ -83,22 +82,16 @@ class LinearTextPipeline:
         self.width = width
         self.models = models
 
-    def weights(self, rows: DataFrame, key: Sequence[str] = KEY, cleaned: bool = False) -> DataFrame:
-        """``(*key, term, weight)`` of the stored vocabulary terms of each row.
+    def features(self, rows: DataFrame, key: Sequence[str] = KEY, cleaned: bool = False) -> DataFrame:
+        """``(*key, features)``: a sparse vector for every row of ``rows``.
 
         ``rows`` holds raw ``text``, or the recipe's cleaned text when ``cleaned``.
         """
+        key = list(key)
         texts = rows if cleaned else recipe_text(rows, self.recipe, key)
         tf = tfidf.term_frequencies(grams_of_text(texts, self.recipe, key), key=key)
-        return tfidf.tfidf_weights(tf, self.vocab, key=key, vocab_bound=self.width)
-
-    def features(self, rows: DataFrame, key: Sequence[str] = KEY, cleaned: bool = False) -> DataFrame:
-        """``(*key, features)``: a sparse vector for every row of ``rows``."""
-        key = list(key)
-        long = self.weights(rows, key, cleaned).join(
-            bounded_broadcast(self.vocab.select("term", "feature"), self.width), "term"
-        ).select(*key, "feature", F.col("weight").alias("value"))
-        return md.sparse_vectors(long, self.width, rows, key)
+        weights = tfidf.tfidf_weights(tf, self.vocab, key, ["feature"])
+        return md.sparse_vectors(weights.select(*key, "feature", F.col("weight").alias("value")), self.width, rows, key)
 
     def margins(self, rows: DataFrame, key: Sequence[str] = KEY, cleaned: bool = False) -> DataFrame:
         """Long ``(*key, label, margin, probability, pred)`` for every row and label."""

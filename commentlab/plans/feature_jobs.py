@@ -25,12 +25,13 @@ SVM_MAX_DF = 0.9
 
 @dataclass
 class Block:
-    """One fitted TF-IDF block: per-row term frequencies, vocabulary with idf, weights."""
+    """One fitted TF-IDF block: per-row term frequencies and the vocabulary with idf."""
 
     tf: DataFrame
     vocab: DataFrame
-    weights: DataFrame
-    bound: int | None
+
+    def weights(self) -> DataFrame:
+        return tfidf.tfidf_weights(self.tf, self.vocab)
 
 
 def english_stop_words() -> list[str]:
@@ -66,14 +67,14 @@ def word_block(
     tf = tfidf.term_frequencies(grams_of_text(texts, "lr_word", stop_words=stop_words))
     fit_tf = tf if fit_rows is None else tf.join(fit_rows.select("split", "id"), ["split", "id"], "left_semi")
     vocab = fixed_rows(tfidf.term_vocabulary(fit_tf, n_docs, min_df=min_df))
-    return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab), None)
+    return Block(tf, vocab)
 
 
 def char_block(texts: DataFrame, n_docs: int, max_features: int = CHAR_MAX_FEATURES) -> Block:
     """Character 2-6-gram TF-IDF over the most frequent grams of ``lr`` recipe text."""
     tf = tfidf.term_frequencies(grams_of_text(texts, "lr_char"))
     vocab = fixed_rows(tfidf.term_vocabulary(tf, n_docs, max_features=max_features))
-    return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab, vocab_bound=max_features), max_features)
+    return Block(tf, vocab)
 
 
 def svm_block(texts: DataFrame, fit_rows: DataFrame, n_fit: int) -> Block:
@@ -81,7 +82,7 @@ def svm_block(texts: DataFrame, fit_rows: DataFrame, n_fit: int) -> Block:
     tf = tfidf.term_frequencies(grams_of_text(texts, "svm_word"))
     fit_tf = tf.join(fit_rows.select("split", "id"), ["split", "id"], "left_semi")
     vocab = fixed_rows(tfidf.term_vocabulary(fit_tf, n_fit, min_df=SVM_MIN_DF, max_df=SVM_MAX_DF))
-    return Block(tf, vocab, tfidf.tfidf_weights(tf, vocab), None)
+    return Block(tf, vocab)
 
 
 def corpus_and_size(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
@@ -105,13 +106,13 @@ def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_word(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length sublinear TF-IDF of each comment's word 1-2-grams."""
     rows, n = corpus_and_size(spark, root)
-    return word_block(lr_texts(rows), n).weights
+    return word_block(lr_texts(rows), n).weights()
 
 
 def tfidf_char(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length sublinear TF-IDF over the 50,000 most frequent character grams."""
     rows, n = corpus_and_size(spark, root)
-    return char_block(lr_texts(rows), n).weights
+    return char_block(lr_texts(rows), n).weights()
 
 
 def stacked(rows: DataFrame, n: int, stop_words: Sequence[str] = SHORT_STOP_WORDS) -> tuple[DataFrame, int]:
@@ -119,7 +120,7 @@ def stacked(rows: DataFrame, n: int, stop_words: Sequence[str] = SHORT_STOP_WORD
     texts = lr_texts(rows)
     char = char_block(texts, n)
     word = word_block(texts, n, stop_words=stop_words)
-    return tfidf.stack_features([(char.weights, char.vocab), (word.weights, word.vocab)])
+    return tfidf.stack_features([(char.tf, char.vocab), (word.tf, word.vocab)])
 
 
 def stack_features(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
-from commentlab.operators import ensemble, metrics, splits, tfidf, vocab
+from commentlab.operators import ensemble, metrics, models, splits, tfidf, vocab
 from commentlab.operators.predictions import threshold_scores
 from commentlab.operators.sequences import encode_sequences
 
@@ -116,15 +117,35 @@ def test_tfidf_worked_example(spark):
 
 
 def test_stacked_blocks_keep_their_norms(spark):
-    rows = [("s", "1", "x", 0.6), ("s", "1", "y", 0.8), ("s", "2", "y", 1.0)]
-    a = spark.createDataFrame(rows, "split string, id string, term string, weight double")
-    b = spark.createDataFrame([("s", "1", "q", 1.0)], "split string, id string, term string, weight double")
-    va = spark.createDataFrame([("x",), ("y",)], "term string")
-    vb = spark.createDataFrame([("q",)], "term string")
+    kind = "split string, id string, term string, tf long"
+    a = spark.createDataFrame([("s", "1", "x", 1), ("s", "1", "y", 1), ("s", "2", "y", 1)], kind)
+    b = spark.createDataFrame([("s", "1", "q", 1)], kind)
+    va = spark.createDataFrame([("x", 0.6), ("y", 0.8)], "term string, idf double")
+    vb = spark.createDataFrame([("q", 2.0)], "term string, idf double")
     long, width = tfidf.stack_features([(a, va), (b, vb)])
     assert width == 3
     got = sorted((r["id"], r["feature"], r["value"]) for r in long.collect())
-    assert got == [("1", 0, 0.6), ("1", 1, 0.8), ("1", 2, 1.0), ("2", 1, 1.0)]
+    assert got == [("1", 0, pytest.approx(0.6)), ("1", 1, pytest.approx(0.8)), ("1", 2, 1.0), ("2", 1, 1.0)]
+
+
+def test_large_vocabularies_shuffle_only_pairs_of_rare_terms(spark):
+    # "all" is in each of 20,000 rows, "part" in each tenth and the rest in one row each.
+    ids = spark.range(20_000)
+    grams = F.array(F.lit("all"), F.when(F.col("id") % 10 == 0, "part").otherwise("all"), F.concat(F.lit("n"), "id"))
+    tf = tfidf.term_frequencies(ids.select(F.lit("s").alias("split"), "id", grams.alias("grams"))).checkpoint()
+    vocab = tfidf.term_vocabulary(tf, 20_000).checkpoint()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    whole, split, shuffled = (tfidf.join_terms(tf, vocab.select("term", "idf"), limit) for limit in (1 << 30, 1000, 0))
+    assert "Union" not in plan(whole) and "Union" in plan(split) and "Union" not in plan(shuffled)
+    assert whole.count() == split.count() == shuffled.count() == tf.count()
+    assert whole.exceptAll(split).isEmpty() and whole.exceptAll(shuffled).isEmpty()
+
+
+def test_sparse_vectors_of_rows_with_and_without_features(spark):
+    rows = spark.createDataFrame([("s", "1"), ("s", "2")], "split string, id string")
+    long = spark.createDataFrame([("s", "1", 7, 0.5), ("s", "1", 2, 1.5)], "split string, id string, feature int, value double")
+    got = {r["id"]: r["features"] for r in models.sparse_vectors(long, 9, rows).collect()}
+    assert got == {"1": Vectors.sparse(9, [2, 7], [1.5, 0.5]), "2": Vectors.sparse(9, [], [])}
 
 
 # ------------------------------------------------------------------ metrics
