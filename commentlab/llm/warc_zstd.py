@@ -45,7 +45,8 @@ def mark_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFra
     """``page_id, url, payload, digest, refers_to`` for rows ``page_id, url, html``.
 
     Of pages with equal payloads of at least ``shortest`` bytes all but that with
-    the smallest id refer to it.  A null html is an empty payload.
+    the smallest id refer to it.  A null html is an empty payload; a page without
+    an id neither refers nor is referred to.
     """
     full = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn(
         "digest", F.sha2("payload", 256)
@@ -67,7 +68,7 @@ def _record(page_id, url, payload, digest, refers_to, date) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+        ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", "".join((url or "about:blank").split())),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
@@ -220,7 +221,7 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "pages")
     path = fresh_dir(spark, "page_archives")
     write_archives(mark_revisits(pages), path, train_dictionary(pages))
-    number = lambda name: F.substring_index(name, ":", -1).cast("long")
+    number = lambda name: F.substring_index(name, ":", -1).try_cast("long")
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"),
         "payload_bytes",

@@ -37,6 +37,15 @@ def test_pages_come_back_from_the_archives(spark, tmp_path, monkeypatch, size):
         assert rows[i].error is None
 
 
+def test_pages_without_an_id_keep_their_payload(spark, tmp_path):
+    rows = [(None, None, "a" * 200), (None, None, "a" * 200), (3, None, "a" * 200), (4, None, "a" * 200)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = archive_round_trip(spark, str(tmp_path)).collect()
+    assert all(r.payload_bytes == 200 and r.error is None for r in found)
+    kinds = sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in found), key=str)
+    assert kinds == [(0, "response", None), (0, "response", None), (3, "response", None), (4, "revisit", 3)]
+
+
 def test_archives_are_plain_zstandard_and_damage_is_reported(spark, tmp_path):
     save_pages(spark, str(tmp_path / "pages.parquet"), HTML[:7])
     path = str(tmp_path / "archives")
