@@ -34,18 +34,15 @@ def _with_validity(df: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def _id_verdicts(rows: DataFrame) -> DataFrame:
-    """Per id: distinct valid rows, invalid rows, and the single row if accepted.
+    """Per id: whether a row is invalid, whether rows differ, and one of the rows.
 
-    Exact repeats collapse in the first (map-side combined) aggregation; the
-    second is a partial aggregation by id, so one id with many rows never has
-    to sit in one task.
+    One partial aggregation by id, so an id with many rows is never gathered in
+    one task before they are combined.
     """
-    distinct_rows = rows.distinct()
-    return distinct_rows.groupBy(ID).agg(
-        F.count_if(F.col(_VALID)).alias("_n_valid"),
-        F.count_if(~F.col(_VALID)).alias("_n_invalid"),
-        F.any_value(F.struct(*[c for c in rows.columns if c not in (ID, _VALID)])).alias("_row"),
-    )
+    row = F.struct(*[c for c in rows.columns if c not in (ID, _VALID)])
+    return rows.groupBy(ID).agg(
+        F.bool_or(~F.col(_VALID)).alias("_invalid"), F.min(row).alias("_row"), F.max(row).alias("_last")
+    ).select(ID, "_invalid", "_row", (F.col("_row") != F.col("_last")).alias("_differ"))
 
 
 def clean_labelled_corpus(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -56,7 +53,7 @@ def clean_labelled_corpus(df: DataFrame, labels: Sequence[str] = LABELS) -> Data
     valid rows, is rejected whole.
     """
     verdicts = _id_verdicts(_with_validity(df, labels))
-    accepted = verdicts.filter((F.col("_n_valid") == 1) & (F.col("_n_invalid") == 0))
+    accepted = verdicts.filter(~F.col("_invalid") & ~F.col("_differ"))
     return accepted.select(
         F.col(ID),
         F.col(f"_row.{TEXT}").alias(TEXT),
@@ -68,14 +65,12 @@ def rejected_labelled_rows(df: DataFrame, labels: Sequence[str] = LABELS) -> Dat
     """Input rows of rejected ids with a reason: ``bad_label``, ``bad_label_on_id``
     or ``conflicting_id``."""
     rows = _with_validity(df, labels)
-    verdicts = _id_verdicts(rows).filter(
-        ~((F.col("_n_valid") == 1) & (F.col("_n_invalid") == 0))
-    )
+    verdicts = _id_verdicts(rows).filter(F.col("_invalid") | F.col("_differ"))
     original = df.withColumn(_VALID, _valid_row(labels))
-    flagged = original.join(verdicts.select(ID, "_n_valid", "_n_invalid"), ID)
+    flagged = original.join(verdicts.select(ID, "_invalid"), ID)
     reason = (
         F.when(~F.col(_VALID), F.lit("bad_label"))
-        .when(F.col("_n_invalid") > 0, F.lit("bad_label_on_id"))
+        .when(F.col("_invalid"), F.lit("bad_label_on_id"))
         .otherwise(F.lit("conflicting_id"))
     )
     return flagged.select(*df.columns, reason.alias("reason"))

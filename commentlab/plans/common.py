@@ -20,15 +20,18 @@ def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
-    """``(split, id, text)``: clean labelled rows and all unlabelled rows,
-    hash-partitioned on the key so later per-row aggregations need no shuffle."""
-    df = vocabulary_corpus(table(spark, root, "train_comments"), table(spark, root, "test_comments"))
-    return df.repartition(text_partitions(spark), "split", "id")
+    """``(split, id, text)``: clean labelled rows and all unlabelled rows."""
+    return vocabulary_corpus(table(spark, root, "train_comments"), table(spark, root, "test_comments"))
+
+
+def keyed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`corpus`, hash-partitioned on the key so later per-row aggregations need no shuffle."""
+    return corpus(spark, root).repartition(text_partitions(spark), "split", "id")
 
 
 def corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """``(split, id, tokens)``: word tokens of the cleaned corpus."""
-    return corpus(spark, root).select(
+    """``(split, id, tokens)``: word tokens of the cleaned corpus, hash-partitioned on the key."""
+    return keyed_corpus(spark, root).select(
         "split", "id", word_tokens(normalize_word_profile("text")).alias("tokens")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import text as tx
 from commentlab.operators import enrich
-from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus, corpus_tokens
+from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus_tokens, keyed_corpus
 from commentlab.plans.feature_jobs import fixed_keyed_rows, fixed_rows
 from commentlab.schema import ID, LABELS, TEXT
 from commentlab.session import fresh_dir
@@ -98,7 +98,7 @@ def spelling_sentiment_enrichment_job(spark: SparkSession, root: str) -> DataFra
     corrected text are scored against ``polarity_lexicon``.  The result, with
     the labels of labelled rows, is written per split.
     """
-    fixed = fixed_keyed_rows(correct_texts(corpus(spark, root), table(spark, root, "spelling_counts")))
+    fixed = fixed_keyed_rows(correct_texts(keyed_corpus(spark, root), table(spark, root, "spelling_counts")))
     polarity = enrich.sentiment_polarity(
         fixed.select("split", ID, tx.word_tokens(TEXT).alias("tokens")), table(spark, root, "polarity_lexicon")
     )

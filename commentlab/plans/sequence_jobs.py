@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentlab.functions import text as tx
 from commentlab.operators import sequences as seq
 from commentlab.operators import vocab
-from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus, corpus_tokens
+from commentlab.plans.common import CORPUS_CTE, clean_corpus, corpus_tokens, keyed_corpus
 from commentlab.plans.vocab_jobs import (
     CHAR_NUM_WORDS,
     LONG_LIMIT,
@@ -115,7 +115,7 @@ def word_sequence_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def char_vocabulary(spark: SparkSession, root: str, text_fn=char_text) -> tuple[DataFrame, DataFrame]:
-    rows = corpus(spark, root).select("split", "id", tx.char_tokens(text_fn("text")).alias("tokens"))
+    rows = keyed_corpus(spark, root).select("split", "id", tx.char_tokens(text_fn("text")).alias("tokens"))
     return rows, vocab.vocabulary_index(vocab.token_counts(rows))
 
 

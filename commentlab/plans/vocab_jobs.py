@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from commentlab.functions import text as tx
 from commentlab.operators import vocab
-from commentlab.plans.common import CORPUS_CTE, corpus, corpus_tokens
+from commentlab.plans.common import CORPUS_CTE, corpus_tokens, keyed_corpus
 from commentlab.session import fresh_dir
 
 # Word vocabulary cap of the neural trainers: ids below this are kept.
@@ -171,7 +171,7 @@ def char_vocabulary_report(spark: SparkSession, root: str) -> DataFrame:
     the comments over 1,000 characters with their length.
     """
     out = fresh_dir(spark, "char_vocabulary_report")
-    rows = corpus(spark, root).select("split", "id", char_text("text").alias("text"))
+    rows = keyed_corpus(spark, root).select("split", "id", char_text("text").alias("text"))
     chars = rows.select("split", "id", tx.char_tokens("text").alias("tokens"))
     table_ = vocab.vocabulary_index(vocab.token_counts(chars)).select(
         "token",

@@ -13,6 +13,7 @@ from commentlab.plans import (
     metric_jobs,
     model_jobs,
     sequence_jobs,
+    text_queries,
     vocab_jobs,
 )
 from datasets import data_root
@@ -64,3 +65,8 @@ def test_tfidf_counts_terms_without_shuffling_exploded_rows(spark):
     plan = feature_jobs.tfidf_char(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     # The only exchange below the per-row norm is the one of the compact text rows.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_cleaning_the_corpus_shuffles_its_texts_once(spark):
+    plan = text_queries.strip_urls(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
