@@ -33,7 +33,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 PIECE = 16384
 FAN_OUT = 8
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 14
 _SEED = 42
 
 
@@ -115,8 +115,14 @@ def link_groups(bits: np.ndarray, max_bits: int) -> np.ndarray:
     label = np.arange(len(bits))
     i, j = np.triu_indices(len(levels[-1][0]))
     todo = [(len(levels) - 1, i, j)]
+    child = np.arange(FAN_OUT)
     while todo:
+        # Near pairs are stored by node and opened a few at a time, so that their
+        # children, up to 64 a pair, never wait in memory.
         level, i, j = todo.pop()
+        if len(i) > _PAIRS_AT_ONCE:
+            todo.append((level, i[_PAIRS_AT_ONCE:], j[_PAIRS_AT_ONCE:]))
+            i, j = i[:_PAIRS_AT_ONCE], j[:_PAIRS_AT_ONCE]
         one, zero = levels[level]
         near = np.bitwise_count(one[i] & zero[j] | zero[i] & one[j]) <= max_bits
         i, j = i[near], j[near]
@@ -124,12 +130,10 @@ def link_groups(bits: np.ndarray, max_bits: int) -> np.ndarray:
             label = _merge(label, i, j)
             continue
         size = len(levels[level - 1][0])
-        child = np.arange(FAN_OUT)
-        for at in range(0, len(i), _PAIRS_AT_ONCE):
-            a = (i[at : at + _PAIRS_AT_ONCE, None, None] * FAN_OUT + child[:, None]).repeat(FAN_OUT, 2).ravel()
-            b = (j[at : at + _PAIRS_AT_ONCE, None, None] * FAN_OUT + child).repeat(FAN_OUT, 1).ravel()
-            real = (a <= b) & (b < size)
-            todo.append((level - 1, a[real], b[real]))
+        a = (i[:, None, None] * FAN_OUT + child[:, None]).repeat(FAN_OUT, 2).ravel()
+        b = (j[:, None, None] * FAN_OUT + child).repeat(FAN_OUT, 1).ravel()
+        real = (a <= b) & (b < size)
+        todo.append((level - 1, a[real], b[real]))
     linked = np.empty_like(label)
     linked[order] = order[label]
     return linked

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,17 @@ def test_job_gives_one_row_per_document(spark, tmp_path):
     rows = {r.doc_id: r for r in simhash_components(spark, str(tmp_path)).collect()}
     assert [rows[i].component_id for i in range(5)] == [0, 0, 2, 2, 4]
     assert rows[2].fingerprint == "0" * 16 and len(rows[0].fingerprint) == 16
+
+
+def test_crowded_fingerprints_are_linked_in_little_memory():
+    # Made-up fingerprints: many in which no bit is shared by eight neighbours, and a few close ones.
+    bits = np.random.default_rng(5).integers(0, 2**63, 30_000).astype(np.uint64)
+    bits = np.unique(np.concatenate([bits, bits[:100] ^ np.uint64(5)]))
+    tracemalloc.start()
+    try:
+        linked = simhash_links.link_groups(bits, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(np.unique(linked)) == len(bits) - 100
+    assert peak < 100 << 20
