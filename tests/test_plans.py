@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import pytest
 
+from commentlab.operators.ensemble import in_slots, score_vectors
+from commentlab.operators.predictions import ingest_scores
 from commentlab.plans import (
     blend_jobs,
     enrich_jobs,
@@ -70,3 +72,14 @@ def test_tfidf_counts_terms_without_shuffling_exploded_rows(spark):
 def test_cleaning_the_corpus_shuffles_its_texts_once(spark):
     plan = text_queries.strip_urls(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_scores_of_a_comment_are_gathered_in_one_shuffle(spark):
+    columns = "run_id long, model string, fold int, split string, id string, toxic double, threat double"
+    # Made-up scores: a repeated row, and two rows of one run and comment that differ.
+    rows = [(1, "a", 1, "test", "x", 0.5, 0.1)] * 2 + [(2, "b", 1, "test", "x", 0.25, 1.5), (2, "b", 1, "test", "y", 0.1, 0.1), (2, "b", 1, "test", "y", 0.2, 0.1)]
+    long = ingest_scores(spark.createDataFrame(rows, columns), ["toxic", "threat"])
+    vectors = score_vectors(in_slots(long, "run_id", [1, 2]), ["label"], 2)
+    assert {(r["label"], r["id"], *r["v"]) for r in vectors.collect()} == {("toxic", "x", 0.5, 0.25), ("threat", "x", 0.1, None)}
+    plan = vectors._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1
