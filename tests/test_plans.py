@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from commentlab.functions.text import char_ngrams
 from commentlab.operators.ensemble import in_slots, score_vectors
 from commentlab.operators.predictions import ingest_scores
+from commentlab.operators.tfidf import term_frequencies
 from commentlab.plans import (
     blend_jobs,
     enrich_jobs,
@@ -69,6 +71,13 @@ def test_tfidf_counts_terms_without_shuffling_exploded_rows(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_grams_are_formed_once_to_count_them(spark):
+    docs = spark.createDataFrame([("test", "a", "abcab"), ("test", "b", ""), ("test", "c", None)], "split string, id string, text string")
+    counts = term_frequencies(docs.select("split", "id", char_ngrams("text", 2, 3).alias("grams")))
+    assert {(r["id"], r["term"], r["tf"]) for r in counts.collect()} == {("a", t, 2 if t == "ab" else 1) for t in ("ab", "bc", "ca", "abc", "bca", "cab")}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_cleaning_the_corpus_shuffles_its_texts_once(spark):
     plan = text_queries.strip_urls(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
