@@ -78,6 +78,11 @@ def test_grams_are_formed_once_to_count_them(spark):
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
 
 
+def test_embedding_a_sequence_does_not_spread_its_positions(spark):
+    plan = sequence_jobs.embed_sequences(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode(ids" not in plan
+
+
 def test_cleaning_the_corpus_shuffles_its_texts_once(spark):
     plan = text_queries.strip_urls(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
