@@ -4,10 +4,12 @@ no step that gathers a whole table into one partition."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlab.functions.text import char_ngrams
 from commentlab.operators.ensemble import in_slots, score_vectors
 from commentlab.operators.predictions import ingest_scores
+from commentlab.operators.sequences import onehot_vectors
 from commentlab.operators.tfidf import term_frequencies
 from commentlab.plans import (
     blend_jobs,
@@ -83,6 +85,13 @@ def test_embedding_a_sequence_does_not_spread_its_positions(spark):
     assert "posexplode(ids" not in plan
 
 
+def test_one_hot_vectors_are_constants_of_the_plan(spark):
+    ids = spark.range(1).select(F.sequence(F.lit(0), F.col("id").cast("int") + 2).alias("ids"))
+    vectors = ids.select(onehot_vectors("ids", 3).alias("v"))
+    assert vectors.first()["v"] == [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
+    assert vectors._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction") == 1
+
+
 def test_cleaning_the_corpus_shuffles_its_texts_once(spark):
     plan = text_queries.strip_urls(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
