@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commentlab.functions.text import char_ngrams
 from commentlab.operators.ensemble import in_slots, score_vectors
-from commentlab.operators.predictions import ingest_scores
+from commentlab.operators.predictions import PLACED_ROWS, ingest_scores, placed_by_id
 from commentlab.operators.sequences import onehot_vectors
 from commentlab.operators.tfidf import term_frequencies
 from commentlab.plans import (
@@ -106,3 +106,11 @@ def test_scores_of_a_comment_are_gathered_in_one_shuffle(spark):
     assert {(r["label"], r["id"], *r["v"]) for r in vectors.collect()} == {("toxic", "x", 0.5, 0.25), ("threat", "x", 0.1, None)}
     plan = vectors._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("Exchange") == 1
+
+
+def test_more_scores_make_more_partitions_not_larger_ones(spark):
+    n = 10 * PLACED_ROWS
+    placed = placed_by_id(spark.range(n).select((F.col("id") % 100_000).cast("string").alias("id")))
+    sizes = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == n and max(r["count"] for r in sizes) < 1.1 * PLACED_ROWS
+    assert placed.select("id", F.spark_partition_id()).distinct().count() == 100_000
