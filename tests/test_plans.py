@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlab.functions.text import char_ngrams
-from commentlab.operators.ensemble import in_slots, score_vectors
+from commentlab.operators.ensemble import in_slots, rank_blend, score_vectors
 from commentlab.operators.predictions import PLACED_ROWS, ingest_scores, placed_by_id
 from commentlab.operators.sequences import onehot_vectors
 from commentlab.operators.tfidf import term_frequencies
@@ -114,3 +114,10 @@ def test_more_scores_make_more_partitions_not_larger_ones(spark):
     sizes = placed.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == n and max(r["count"] for r in sizes) < 1.1 * PLACED_ROWS
     assert placed.select("id", F.spark_partition_id()).distinct().count() == 100_000
+
+
+def test_rank_blend_reads_the_scores_once_beside_their_ranks(spark):
+    long = spark.range(6).selectExpr("id % 2 as run_id", "'toxic' as label", "string(id div 2) as id", "id div 2 / 4 as score")
+    blend = rank_blend(long)
+    assert {(r["id"], round(r["score"], 9)) for r in blend.collect()} == {("0", 0.333333333), ("1", 0.666666667), ("2", 1.0)}
+    assert blend._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
